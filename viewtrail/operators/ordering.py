@@ -28,12 +28,13 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _PART = "_vt_part"
 _LOCAL = "_vt_local"
+_POS = "_vt_pos"
 
 
 def _shuffle_partitions(df: DataFrame) -> int:
@@ -114,41 +115,44 @@ def _local_numbering(group_cols: Sequence[str], prev_cols: Sequence[str], prev_n
 def number_within(
     df: DataFrame,
     group_cols: Sequence[str],
-    order_cols: Sequence[str],
+    order: Sequence[str | Column],
     *,
     name: str = "rank",
     prev_cols: Sequence[str] = (),
     prev_prefix: str = "prev_",
     partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``name`` (BIGINT): 1, 2, 3 ... within each group in ascending ``order_cols`` order.
+    """Add ``name`` (BIGINT): 1, 2, 3 ... within each group in ``order``.
 
     Equivalent to ``row_number() OVER (PARTITION BY group_cols ORDER BY
-    order_cols)`` (all ascending; negate a numeric key for descending order)
-    but no group is ever held by a single task. For each column ``c`` in
-    ``prev_cols`` it also adds ``prev_prefix + c``: the value of ``c`` on the
-    previous row of the same group, NULL on a group's first row (a
-    skew-safe ``lag``). Rows tied on every order column get distinct numbers
-    in an unspecified order, as with ``row_number``.
+    order)``, where ``order`` holds column names (ascending) or sort
+    expressions such as ``F.col("date").desc()``, but no group is ever held
+    by a single task. For each column ``c`` in ``prev_cols`` it also adds
+    ``prev_prefix + c``: the value of ``c`` on the previous row of the same
+    group, NULL on a group's first row (a skew-safe ``lag``). Rows tied on
+    every order column get distinct numbers in an unspecified order, as with
+    ``row_number``.
     """
     group_cols = list(group_cols)
-    order_cols = list(order_cols)
+    sort_keys = [*group_cols, *order]
     prev_cols = list(prev_cols)
     prev_names = [prev_prefix + c for c in prev_cols]
     parts = partitions or _shuffle_partitions(df)
     columns = df.columns
 
     ranged = (
-        df.repartitionByRange(parts, *group_cols, *order_cols)
-        .sortWithinPartitions(*group_cols, *order_cols)
+        df.repartitionByRange(parts, *sort_keys)
+        .sortWithinPartitions(*sort_keys)
         .checkpoint(eager=True)
-        .withColumn(_PART, F.spark_partition_id())
+        .withColumns({_PART: F.spark_partition_id(), _POS: F.monotonically_increasing_id()})
     )
 
-    # One row per non-empty partition: its first group and its last row.
+    # One row per non-empty partition: its first group and its last row. The
+    # checkpointed partitions are stored in sort order, so a row's position
+    # within its partition is stable and marks the first and last rows.
     bounds = ranged.groupBy(_PART).agg(
-        F.min(F.struct(*group_cols)).alias("_first"),
-        F.max(F.struct(*dict.fromkeys([*group_cols, *order_cols, *prev_cols]))).alias("_last"),
+        F.min(F.struct(_POS, *group_cols)).alias("_first"),
+        F.max(F.struct(_POS, *dict.fromkeys([*group_cols, *prev_cols]))).alias("_last"),
     )
     firsts = bounds.select(_PART, *[F.col(f"_first.{c}").alias(c) for c in group_cols])
     first_groups = firsts.select(*group_cols).distinct()
@@ -198,7 +202,7 @@ def number_within(
         _local_numbering(group_cols, prev_cols, prev_names), out_schema
     )
 
-    joined = scanned.join(F.broadcast(fix), _PART, "left")
+    joined = scanned.drop(_POS).join(F.broadcast(fix), _PART, "left")
     in_first_run = F.coalesce(
         F.struct(*[F.col(c) for c in group_cols])
         == F.struct(*[F.col(f"_fg_{c}") for c in group_cols]),
