@@ -19,13 +19,12 @@ from pyspark.sql import types as T
 
 from viewtrail.operators.ordering import number_within
 
-ONE = F.lit(1)
 
 
 def viewer_access_counts(acc: DataFrame) -> DataFrame:
     """Per viewer: accesses, distinct pages, first and last access time."""
     return acc.groupBy("viewer").agg(
-        F.count(ONE).alias("accesses"),
+        F.count(F.lit(1)).alias("accesses"),
         F.count_distinct("page").alias("pages"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
@@ -35,7 +34,7 @@ def viewer_access_counts(acc: DataFrame) -> DataFrame:
 def page_access_counts(acc: DataFrame) -> DataFrame:
     """Per exact page text: accesses and distinct viewers."""
     return acc.groupBy("page").agg(
-        F.count(ONE).alias("accesses"), F.count_distinct("viewer").alias("viewers")
+        F.count(F.lit(1)).alias("accesses"), F.count_distinct("viewer").alias("viewers")
     )
 
 
@@ -52,14 +51,14 @@ def _top(counts: DataFrame, key: str, k: int) -> DataFrame:
 
 def top_pages(acc: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` pages with the most accesses: pos, page, accesses."""
-    counts = acc.groupBy("page").agg(F.count(ONE).alias("accesses"))
+    counts = acc.groupBy("page").agg(F.count(F.lit(1)).alias("accesses"))
     return _top(counts, "page", k).select("pos", "page", "accesses")
 
 
 def top_viewers(acc: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most active viewers with their share of all accesses."""
-    counts = acc.groupBy("viewer").agg(F.count(ONE).alias("accesses"))
-    total = acc.select(F.count(ONE)).scalar()
+    counts = acc.groupBy("viewer").agg(F.count(F.lit(1)).alias("accesses"))
+    total = acc.select(F.count(F.lit(1))).scalar()
     top = _top(counts, "viewer", k)
     return top.select("pos", "viewer", "accesses", (F.col("accesses") / total).alias("share"))
 
@@ -67,13 +66,13 @@ def top_viewers(acc: DataFrame, k: int = 10) -> DataFrame:
 def daily_active_viewers(acc: DataFrame) -> DataFrame:
     """Per calendar day of access time: distinct viewers and accesses."""
     return acc.groupBy(F.to_date("ts").alias("day")).agg(
-        F.count_distinct("viewer").alias("viewers"), F.count(ONE).alias("accesses")
+        F.count_distinct("viewer").alias("viewers"), F.count(F.lit(1)).alias("accesses")
     )
 
 
 def method_mix_by_page(acc: DataFrame) -> DataFrame:
     """Per (page, method): accesses and share of the page's accesses."""
-    counts = acc.groupBy("page", "method").agg(F.count(ONE).alias("accesses"))
+    counts = acc.groupBy("page", "method").agg(F.count(F.lit(1)).alias("accesses"))
     per_page = Window.partitionBy("page")
     return counts.select(
         "page", "method", "accesses", (F.col("accesses") / F.sum("accesses").over(per_page)).alias("share")
@@ -83,7 +82,7 @@ def method_mix_by_page(acc: DataFrame) -> DataFrame:
 def viewer_daily_accesses(acc: DataFrame) -> DataFrame:
     """Per (viewer, day): accesses and distinct pages."""
     return acc.groupBy("viewer", F.to_date("ts").alias("day")).agg(
-        F.count(ONE).alias("accesses"), F.count_distinct("page").alias("pages")
+        F.count(F.lit(1)).alias("accesses"), F.count_distinct("page").alias("pages")
     )
 
 
@@ -110,7 +109,7 @@ def transitions(acc: DataFrame) -> DataFrame:
 def page_transitions(acc: DataFrame) -> DataFrame:
     """Per (from_page, to_page): transitions and distinct viewers making them."""
     return transitions(acc).groupBy("from_page", "to_page").agg(
-        F.count(ONE).alias("transitions"), F.count_distinct("viewer").alias("viewers")
+        F.count(F.lit(1)).alias("transitions"), F.count_distinct("viewer").alias("viewers")
     )
 
 
@@ -133,7 +132,7 @@ def viewer_sessions(acc: DataFrame, gap_minutes: int = 30) -> DataFrame:
         F.max("ts_seconds").alias("_hi"),
         F.min("ts").alias("_start"),
         F.max("ts").alias("_end"),
-        F.count(ONE).alias("_n"),
+        F.count(F.lit(1)).alias("_n"),
     )
     by_time = Window.partitionBy("viewer").orderBy("_bucket")
     prev_end = F.lag("_hi").over(by_time)
@@ -169,7 +168,7 @@ def approx_daily_active_viewers(acc: DataFrame) -> DataFrame:
     """Per day: estimated distinct viewers (HyperLogLog++) and exact accesses."""
     return acc.groupBy(F.to_date("ts").alias("day")).agg(
         F.approx_count_distinct("viewer", DISTINCT_RSD).alias("viewers_est"),
-        F.count(ONE).alias("accesses"),
+        F.count(F.lit(1)).alias("accesses"),
     )
 
 
@@ -177,7 +176,7 @@ def approx_distinct_viewers_per_page(acc: DataFrame) -> DataFrame:
     """Per page: estimated distinct viewers (HyperLogLog++) and exact accesses."""
     return acc.groupBy("page").agg(
         F.approx_count_distinct("viewer", DISTINCT_RSD).alias("viewers_est"),
-        F.count(ONE).alias("accesses"),
+        F.count(F.lit(1)).alias("accesses"),
     )
 
 
@@ -231,11 +230,11 @@ def approx_top_pages(acc: DataFrame, phi: float = 0.01, eps: float = 0.001) -> D
     pages = acc.select("page")
     candidates = pages.mapInArrow(_misra_gries("page", counters, phi, eps), schema)
     wanted = candidates.select(F.col("item").alias("page")).distinct()
-    total = pages.select(F.count(ONE)).scalar()
+    total = pages.select(F.count(F.lit(1))).scalar()
     exact = (
         pages.join(F.broadcast(wanted), "page", "left_semi")
         .groupBy("page")
-        .agg(F.count(ONE).alias("accesses_est"))
+        .agg(F.count(F.lit(1)).alias("accesses_est"))
     )
     return exact.filter(F.col("accesses_est") >= F.lit(phi) * total)
 
@@ -247,7 +246,7 @@ QUANTILE_ACCURACY = 10000
 
 def approx_viewer_activity_quantiles(acc: DataFrame) -> DataFrame:
     """Quantiles of accesses per viewer, from a mergeable quantile summary."""
-    per_viewer = acc.groupBy("viewer").agg(F.count(ONE).alias("accesses"))
+    per_viewer = acc.groupBy("viewer").agg(F.count(F.lit(1)).alias("accesses"))
     qs = F.array(*[F.lit(q) for q in ACTIVITY_QUANTILES])
     approx = per_viewer.agg(
         F.percentile_approx("accesses", qs, QUANTILE_ACCURACY).alias("_v")

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ONE = F.lit(1)
 
 
 def page_transition_rank(
@@ -102,8 +101,8 @@ def next_page_model(steps: DataFrame) -> DataFrame:
         F.max(F.struct("step", "from_page", "to_page")).alias("_last")
     )
     held_out = last.select("viewer", F.col("_last.from_page").alias("from_page"), F.col("_last.to_page").alias("to_page"))
-    all_pairs = steps.groupBy("from_page", "to_page").agg(F.count(ONE).alias("_all"))
-    held_pairs = held_out.groupBy("from_page", "to_page").agg(F.count(ONE).alias("_held"))
+    all_pairs = steps.groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("_all"))
+    held_pairs = held_out.groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("_held"))
     training = (
         all_pairs.join(held_pairs, ["from_page", "to_page"], "left")
         .select(

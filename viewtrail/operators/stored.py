@@ -16,7 +16,6 @@ from viewtrail.functions import clock
 from viewtrail.operators.history import GROUP_LIMIT_MAX
 from viewtrail.operators.ordering import number_within
 
-ONE = F.lit(1)
 DOC_FIELDS = ["viewer", "date", "page", "query"]
 
 # Problems reported by :func:`validate`, in the order they are checked.
@@ -44,7 +43,7 @@ def dedup(docs: DataFrame) -> DataFrame:
     Grouping treats two NULL queries as equal and NULL as different from ''.
     """
     return docs.groupBy(*DOC_FIELDS).agg(
-        F.min("doc_id").alias("doc_id"), F.count(ONE).alias("copies")
+        F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies")
     ).select("doc_id", *DOC_FIELDS, "copies")
 
 

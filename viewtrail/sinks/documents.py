@@ -85,6 +85,31 @@ def read_documents(spark: SparkSession, target: str, fmt: str = "json", **option
     return spark.read.format(fmt).options(**options).schema(DOCUMENT_SCHEMA).load(target)
 
 
+CORRUPT = "_corrupt_record"
+
+
+def read_documents_checked(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """JSON-lines documents read with the declared schema, and the lines set aside.
+
+    Returns (documents, rejected). A line is a document when it is a JSON
+    object whose viewer fits a 32-bit integer; a missing query reads as
+    NULL. Lines that are not objects, or whose fields do not fit the schema
+    (viewer as text, viewer out of range), go to ``rejected`` with their text.
+    No type is inferred, so viewer is never widened.
+    """
+    schema = T.StructType(DOCUMENT_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType())])
+    raw = (
+        spark.read.schema(schema)
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", CORRUPT)
+        .json(folder)
+    )
+    fits = F.col(CORRUPT).isNull() & F.col("viewer").isNotNull()
+    good = raw.filter(fits).select("viewer", "date", "page", "query")
+    rejected = raw.filter(~fits).select(F.coalesce(F.col(CORRUPT), F.to_json(F.struct("viewer", "date", "page", "query"))).alias("value"))
+    return good, rejected
+
+
 def lookup_layout(df: DataFrame) -> DataFrame:
     """Documents range-partitioned by viewer and sorted by viewer, page, date descending.
 
@@ -139,6 +164,30 @@ def publish_run(spark: SparkSession, df: DataFrame, target: str, fmt: str = "jso
     return run_path
 
 
+def publish_run_parts(spark: SparkSession, parts: dict[str, DataFrame], target: str) -> str:
+    """Write several tables (Parquet) into one new run folder, then publish the run.
+
+    The tables of a run become visible together, when its marker appears.
+    """
+    run_id = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+    run_path = f"{target.rstrip('/')}/{RUN_PREFIX}{run_id}"
+    for name, df in parts.items():
+        df.write.mode("errorifexists").parquet(f"{run_path}/{name}")
+    marker, fs = _fs_path(spark, f"{target.rstrip('/')}/{COMMIT_PREFIX}{run_id}")
+    fs.create(marker, False).close()
+    return run_path
+
+
+def committed_runs(spark: SparkSession, target: str) -> list[str]:
+    """Folders of all published runs under ``target``, oldest first."""
+    root, fs = _fs_path(spark, target)
+    if not fs.exists(root):
+        return []
+    names = sorted(st.getPath().getName() for st in fs.listStatus(root))
+    ids = [n[len(COMMIT_PREFIX):] for n in names if n.startswith(COMMIT_PREFIX)]
+    return [f"{target.rstrip('/')}/{RUN_PREFIX}{i}" for i in ids]
+
+
 def committed_run(spark: SparkSession, target: str) -> str | None:
     """The folder of the newest published run under ``target``, or None."""
     root, fs = _fs_path(spark, target)

@@ -43,6 +43,19 @@ def split_paths(paths: str | Iterable[str]) -> list[str]:
     return [p for p in (s.strip() for s in out) if p]
 
 
+_GLOB_CHARS = set("*?[{")
+
+
+def _last_segment_glob(paths: list[str]) -> tuple[str | None, str | None]:
+    """(folder, name pattern) when the paths are one glob in the last segment only."""
+    if len(paths) != 1:
+        return None, None
+    folder, _, name = paths[0].rstrip("/").rpartition("/")
+    if not folder or not (_GLOB_CHARS & set(name)) or (_GLOB_CHARS & set(folder)):
+        return None, None
+    return folder, name
+
+
 def read_logs(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
     """One row per line of every log file under ``paths``, as column ``value``.
 
@@ -52,7 +65,15 @@ def read_logs(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
     U+FFFD. A path that does not exist raises an error. Each file is split
     across tasks where its codec allows.
     """
-    raw = spark.read.format("text").load(split_paths(paths))
+    paths = split_paths(paths)
+    reader = spark.read.format("text")
+    folder, name_glob = _last_segment_glob(paths)
+    if folder is not None:
+        # One listing of the folder, filtered by file name, instead of one
+        # root path per matched file.
+        raw = reader.option("pathGlobFilter", name_glob).load(folder)
+    else:
+        raw = reader.load(paths)
     return raw.select(F.make_valid_utf8("value").alias("value"))
 
 
