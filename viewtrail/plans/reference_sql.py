@@ -84,6 +84,14 @@ VIEWER_HISTORY = RECORDS_CTE + (
 LAST_ACCESSES = RECORDS_CTE + (
     f"SELECT viewer, date, page, query FROM ok QUALIFY row_number() OVER (PARTITION BY viewer {_NEWEST}) <= 3"
 )
+LAST_ACCESS_RANKED = RECORDS_CTE + (
+    f"SELECT viewer, date, page, query, CAST(row_number() OVER (PARTITION BY viewer {_NEWEST}) AS INTEGER) AS rank "
+    f"FROM ok QUALIFY row_number() OVER (PARTITION BY viewer {_NEWEST}) <= 3"
+)
+FIRST_DELIVERIES = (
+    "SELECT source_file, byte_offset, arg_min(value, landed_at) AS value, min(landed_at) AS landed_at "
+    "FROM applog_lines GROUP BY source_file, byte_offset"
+)
 LAST_ACCESS_DEDUPLICATED = RECORDS_CTE.replace(
     "FROM applog_lines",
     "FROM (SELECT source_file, byte_offset, min(landed_at) AS landed_at, min(value) AS value "
@@ -317,4 +325,11 @@ ORACLES = {
     "access_docs_dedup": ACCESS_DOCS_DEDUP,
     "access_docs_trim": ACCESS_DOCS_TRIM,
     "comparator_wrap_viewers": COMPARATOR_WRAP_VIEWERS,
+    "stream_last_access": LAST_ACCESS_RANKED,
+    "stream_every_access_sink": TO_DOCUMENTS,
+    "stream_line_status_counts": LINE_STATUS_COUNTS,
+    "stream_hourly_accesses": HOURLY_ACCESSES_BY_HOST,
+    "stream_restart_exactly_once": LAST_ACCESS_RANKED,
+    "stream_dedup_lines": FIRST_DELIVERIES,
+    "stream_viewer_last_seen": VIEWER_LAST_SEEN,
 }
