@@ -119,43 +119,41 @@ def viewer_sessions(acc: DataFrame, gap_minutes: int = 30) -> DataFrame:
     Time is cut into gap-long buckets. Two accesses in one bucket are less
     than a gap apart, so a session can only start at a bucket's earliest
     access, and it does when the viewer's previous non-empty bucket ended
-    more than a gap earlier. Everything is computed on per-(viewer, bucket)
-    aggregates; a viewer has at most (time span / gap) of them, so no task
-    ever holds a viewer's rows, however active the viewer.
+    more than a gap earlier. The accesses are aggregated once per (viewer,
+    bucket, page); windows over that aggregate find each bucket's start, the
+    previous bucket's end and the running session number. A viewer has at
+    most (time span / gap) buckets, times its distinct pages, of such rows,
+    however many accesses it makes, so no task ever holds a viewer's rows.
     """
     gap = gap_minutes * 60
     rows = acc.select("viewer", "page", "ts", "ts_seconds").withColumn(
         "_bucket", F.floor(F.col("ts_seconds") / gap)
     )
-    buckets = rows.groupBy("viewer", "_bucket").agg(
+    per_page = rows.groupBy("viewer", "_bucket", "page").agg(
         F.min("ts_seconds").alias("_lo"),
         F.max("ts_seconds").alias("_hi"),
         F.min("ts").alias("_start"),
         F.max("ts").alias("_end"),
         F.count(F.lit(1)).alias("_n"),
     )
-    by_time = Window.partitionBy("viewer").orderBy("_bucket")
-    prev_end = F.lag("_hi").over(by_time)
-    opens = F.when(prev_end.isNull() | (F.col("_lo") - prev_end > gap), 1).otherwise(0)
-    running = Window.partitionBy("viewer").orderBy("_bucket").rowsBetween(
+    by_bucket = Window.partitionBy("viewer").orderBy("_bucket")
+    earlier_end = F.max("_hi").over(by_bucket.rangeBetween(Window.unboundedPreceding, -1))
+    bucket_start = F.min("_lo").over(by_bucket.rangeBetween(0, 0))
+    first_of_bucket = F.row_number().over(Window.partitionBy("viewer", "_bucket").orderBy("page")) == 1
+    opens = F.when(
+        first_of_bucket & (earlier_end.isNull() | (bucket_start - earlier_end > gap)), 1
+    ).otherwise(0)
+    running = Window.partitionBy("viewer").orderBy("_bucket", "page").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    flagged = buckets.withColumn("_opens", opens)
-    mapped = flagged.withColumn("session", F.sum("_opens").over(running).cast("int"))
-    stats = mapped.groupBy("viewer", "session").agg(
+    numbered = per_page.withColumn("_opens", opens).withColumn(
+        "session", F.sum("_opens").over(running).cast("int")
+    )
+    return numbered.groupBy("viewer", "session").agg(
         F.min("_start").alias("start_ts"),
         F.max("_end").alias("end_ts"),
         F.sum("_n").alias("accesses"),
-    )
-    pages = (
-        rows.select("viewer", "_bucket", "page")
-        .distinct()
-        .join(mapped.select("viewer", "_bucket", "session"), ["viewer", "_bucket"])
-        .groupBy("viewer", "session")
-        .agg(F.count_distinct("page").alias("pages"))
-    )
-    return stats.join(pages, ["viewer", "session"]).select(
-        "viewer", "session", "start_ts", "end_ts", "accesses", "pages"
+        F.count_distinct("page").alias("pages"),
     )
 
 

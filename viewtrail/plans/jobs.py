@@ -36,7 +36,8 @@ def lines_from(spark: SparkSession, source: DataFrame | str | Iterable[str]) ->
 
 def last_access_documents(lines: DataFrame, n: int = 3) -> DataFrame:
     """Each identified viewer's ``n`` newest accesses, laid out for lookups."""
-    return sinks.lookup_layout(hist.last_accesses(_usable(lines), n))
+    unbounded = n == -1 or n > hist.GROUP_LIMIT_MAX
+    return sinks.lookup_layout(hist.last_accesses(_usable(lines), n), split_large_viewers=unbounded)
 
 
 def run_last_access_job(

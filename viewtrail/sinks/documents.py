@@ -110,16 +110,19 @@ def read_documents_checked(spark: SparkSession, folder: str) -> tuple[DataFrame,
     return good, rejected
 
 
-def lookup_layout(df: DataFrame) -> DataFrame:
+def lookup_layout(df: DataFrame, split_large_viewers: bool = False) -> DataFrame:
     """Documents range-partitioned by viewer and sorted by viewer, page, date descending.
 
     Each viewer's documents land in one partition, so in one written file,
     and Parquet min/max statistics on viewer and page let a lookup skip
-    every other file and row group.
+    every other file and row group. With ``split_large_viewers`` (for
+    unbounded per-viewer output) the ranges are cut on the whole sort key,
+    so files stay in the same global order but a viewer too large for one
+    task continues into the next file.
     """
-    return df.repartitionByRange("viewer").sortWithinPartitions(
-        "viewer", "page", F.col("date").desc()
-    )
+    order = ["viewer", "page", F.col("date").desc()]
+    ranged = df.repartitionByRange(*order) if split_large_viewers else df.repartitionByRange("viewer")
+    return ranged.sortWithinPartitions(*order)
 
 
 def write_lookup_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:

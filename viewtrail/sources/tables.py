@@ -30,8 +30,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` hash-partitioned on ``keys`` when its scan has fewer splits than task slots.
+
+    Parsing lines is CPU work done where the rows are read. A table stored
+    as one large row group yields a single split, so one task would parse
+    everything; dealing the rows out first lets every slot work. On a real
+    cluster the scan already has far more splits than slots and the plan is
+    left unchanged, so no shuffle is added at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, *keys)
+
+
 def applog_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, APPLOG_LINES)
+    return spread(read_table(spark, folder, APPLOG_LINES), "source_file", "byte_offset")
 
 
 def access_docs(spark: SparkSession, folder: str) -> DataFrame:
