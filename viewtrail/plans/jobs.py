@@ -108,7 +108,8 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 def run_lookup_table_job(spark: SparkSession, source, out_dir: str, n: int = 3) -> None:
     """Write each viewer's last ``n`` documents as a lookup-ordered Parquet table."""
     docs = hist.last_accesses(_usable(lines_from(spark, source)), n)
-    sinks.write_lookup_table(docs, out_dir)
+    unbounded = n == -1 or n > hist.GROUP_LIMIT_MAX
+    sinks.write_lookup_table(docs, out_dir, split_large_viewers=unbounded)
 
 
 # Jobs on the tables of a folder, returning what they wrote.

@@ -125,9 +125,12 @@ def lookup_layout(df: DataFrame, split_large_viewers: bool = False) -> DataFrame
     return ranged.sortWithinPartitions(*order)
 
 
-def write_lookup_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_lookup_table(
+    df: DataFrame, path: str, mode: str = "overwrite", split_large_viewers: bool = False
+) -> None:
     """Store documents as Parquet laid out for lookups by viewer, then page, newest first."""
-    lookup_layout(df.select("viewer", "date", "page", "query")).write.mode(mode).parquet(path)
+    docs = df.select("viewer", "date", "page", "query")
+    lookup_layout(docs, split_large_viewers).write.mode(mode).parquet(path)
 
 
 def tsv_lines(records: DataFrame) -> DataFrame:
