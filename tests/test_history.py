@@ -104,3 +104,39 @@ def test_lookup_numbering(accesses):
     out = hist.lookup_viewer_page(accesses, 3, "/dup").collect()
     assert sorted(r.pos for r in out) == [1, 2]
     assert hist.lookup_viewer_page(accesses, 99, "/dup").count() == 0
+
+
+def test_operators_compose_from_raw_lines(spark):
+    from viewtrail.operators import records as rec
+
+    # Made-up lines of two viewers, one anonymous and one malformed.
+    lines = [
+        'w001 2012-08-01 10:00:0{} - "GET /p{}?opensocial_viewer_id={}" 200 5 "-" "UA"'.format(i, i, 1 + i % 2)
+        for i in range(6)
+    ] + ['w001 2012-08-01 10:00:00 - "GET /static.png" 200 5 "-" "UA"', "broken"]
+    df = spark.createDataFrame([(v,) for v in lines], "value string")
+    chained = rec.identified_only(
+        rec.with_access_time(rec.with_page_query(rec.with_viewer(rec.parse_logs(df))))
+    )
+    got = sorted((r.viewer, r.page) for r in hist.last_accesses(chained, 2).collect())
+    assert got == [(1, "/p2"), (1, "/p4"), (2, "/p3"), (2, "/p5")]
+
+
+@pytest.mark.parametrize("n", [1, 2, 5])
+def test_rows_per_viewer_is_min_of_n_and_count(accesses, n):
+    counts = {r.viewer: r["count"] for r in accesses.groupBy("viewer").count().collect()}
+    kept = {r.viewer: r["count"] for r in hist.last_accesses(accesses, n).groupBy("viewer").count().collect()}
+    assert kept == {v: min(n, c) for v, c in counts.items()}
+
+
+def test_flagship_plan_shape(spark, small_tables):
+    from viewtrail.plans import history as plans
+
+    df = plans.last_accesses(spark, small_tables)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    assert plan.count("regexp_replace") == 1
+    assert plan.count("opensocial_viewer_id=") == 1
+    assert "Python" not in plan and "MapInArrow" not in plan
+    assert "landed_at" not in plan.split("ReadSchema:")[1].split("\n")[0]

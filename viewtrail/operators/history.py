@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewtrail.functions import clock
 from viewtrail.operators.ordering import number_within
 from viewtrail.operators.records import DOCUMENT_FIELDS
 
@@ -33,8 +34,21 @@ GROUP_LIMIT_MAX = 1000
 NEWEST_FIRST_KEY = "_newest_first"
 
 
+def timed(df: DataFrame) -> DataFrame:
+    """``df`` with ``ts`` and ``ts_seconds`` derived from ``date`` where they are missing.
+
+    Lets the history operators take records straight from the parsing
+    operators (which add ``ts`` only) or stored documents (which have none).
+    """
+    if "ts" not in df.columns:
+        df = df.withColumn("ts", clock.access_time_of(F.col("date")))
+    if "ts_seconds" not in df.columns:
+        df = df.withColumn("ts_seconds", clock.access_seconds_of(F.col("date")))
+    return df
+
+
 def _newest_first(df: DataFrame) -> DataFrame:
-    return df.withColumn(NEWEST_FIRST_KEY, -F.col("ts_seconds"))
+    return timed(df).withColumn(NEWEST_FIRST_KEY, -F.col("ts_seconds"))
 
 
 def _keeps_nothing(n: int) -> bool:
@@ -66,7 +80,7 @@ def last_accesses_ranked(records: DataFrame, n: int = 3) -> DataFrame:
     order = Window.partitionBy("viewer").orderBy(
         F.col("ts_seconds").desc(), "page", "query", "date"
     )
-    ranked = records.select(*DOCUMENT_FIELDS, F.row_number().over(order).alias("rank"))
+    ranked = timed(records).select(*DOCUMENT_FIELDS, F.row_number().over(order).alias("rank"))
     return ranked.filter(F.col("rank") <= n)
 
 
@@ -108,7 +122,7 @@ def last_access_per_viewer_page(records: DataFrame, n: int = 3) -> DataFrame:
     order = Window.partitionBy("viewer", "page").orderBy(
         F.col("ts_seconds").desc(), "query", "date"
     )
-    ranked = records.select(*cols, F.row_number().over(order).alias("rank"))
+    ranked = timed(records).select(*cols, F.row_number().over(order).alias("rank"))
     return ranked.filter(F.col("rank") <= n)
 
 
@@ -120,7 +134,7 @@ def viewer_last_seen(records: DataFrame) -> DataFrame:
     shuffle keeps a hot viewer to one row per map task.
     """
     best = F.min(F.struct(-F.col("ts_seconds"), "page", "query", "date", "ts"))
-    agg = records.groupBy("viewer").agg(best.alias("_b"), F.count(F.lit(1)).alias("accesses"))
+    agg = timed(records).groupBy("viewer").agg(best.alias("_b"), F.count(F.lit(1)).alias("accesses"))
     return agg.select(
         "viewer",
         F.col("_b.ts").alias("ts"),
@@ -134,7 +148,7 @@ def viewer_last_seen(records: DataFrame) -> DataFrame:
 def viewer_first_seen(records: DataFrame) -> DataFrame:
     """Each viewer's earliest access: smallest ts, then page, query, date ascending."""
     best = F.min(F.struct("ts_seconds", "page", "query", "date", "ts"))
-    agg = records.groupBy("viewer").agg(best.alias("_b"))
+    agg = timed(records).groupBy("viewer").agg(best.alias("_b"))
     return agg.select(
         "viewer",
         F.col("_b.ts").alias("ts"),
