@@ -58,7 +58,7 @@ def top_pages(acc: DataFrame, k: int = 10) -> DataFrame:
 def top_viewers(acc: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most active viewers with their share of all accesses."""
     counts = acc.groupBy("viewer").agg(F.count(F.lit(1)).alias("accesses"))
-    total = acc.select(F.count(F.lit(1))).scalar()
+    total = counts.select(F.sum("accesses")).scalar()
     top = _top(counts, "viewer", k)
     return top.select("pos", "viewer", "accesses", (F.col("accesses") / total).alias("share"))
 
@@ -185,7 +185,8 @@ def _misra_gries(col: str, counters: int, phi: float, eps: float):
     more than ``counters`` items, the (counters+1)-th largest count is
     subtracted from all and non-positive ones are dropped. Estimates then
     undercount by at most n/(counters+1) for a partition of n rows. Emits the
-    items whose estimate reaches (phi - eps) * n, with the partition size.
+    items whose estimate reaches (phi - eps) * n (with ``rows`` 0), and one
+    row with a NULL item whose ``rows`` is the partition's row count.
     """
 
     def scan(batches):
@@ -203,7 +204,10 @@ def _misra_gries(col: str, counters: int, phi: float, eps: float):
         floor = (phi - eps) * n
         items = [k for k, v in summary.items() if v >= floor and v > 0]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(items, type=pa.string()), pa.array([n] * len(items), type=pa.int64())],
+            [
+                pa.array([*items, None], type=pa.string()),
+                pa.array([0] * len(items) + [n], type=pa.int64()),
+            ],
             names=["item", "rows"],
         )
 
@@ -226,9 +230,11 @@ def approx_top_pages(acc: DataFrame, phi: float = 0.01, eps: float = 0.001) -> D
         [T.StructField("item", T.StringType()), T.StructField("rows", T.LongType())]
     )
     pages = acc.select("page")
-    candidates = pages.mapInArrow(_misra_gries("page", counters, phi, eps), schema)
-    wanted = candidates.select(F.col("item").alias("page")).distinct()
-    total = pages.select(F.count(F.lit(1))).scalar()
+    # The summaries are tiny (bounded by tasks / (phi - eps) rows); keeping
+    # them once means the accesses are read twice in all: summaries, counts.
+    candidates = pages.mapInArrow(_misra_gries("page", counters, phi, eps), schema).checkpoint()
+    wanted = candidates.filter(F.col("item").isNotNull()).select(F.col("item").alias("page")).distinct()
+    total = candidates.select(F.sum("rows")).first()[0] or 0
     exact = (
         pages.join(F.broadcast(wanted), "page", "left_semi")
         .groupBy("page")
