@@ -46,7 +46,7 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 
 
 def applog_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, APPLOG_LINES), "source_file", "byte_offset")
+    return spread(read_table(spark, folder, APPLOG_LINES), "value")
 
 
 def access_docs(spark: SparkSession, folder: str) -> DataFrame:
