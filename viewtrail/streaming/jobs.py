@@ -271,7 +271,10 @@ def hourly_accesses_watermarked_stream(
     The watermark trails the newest access time seen by ``delay``; a line
     whose hour is already behind it is dropped, and an hour's row is written
     once, to an append-only file sink, when the watermark passes its end.
-    State therefore stays bounded by the hours inside the delay. Event time
+    State therefore stays bounded by the hours inside the delay. As in Spark's
+    stateful operators, a line counts as late against the watermark of the
+    previous micro-batch, so dropping trails the watermark by one batch.
+    Event time
     is the rolled access time read as a UTC instant: a constant shift of
     the zone-free time, so lateness is measured exactly.
     """
