@@ -37,14 +37,6 @@ _LOCAL = "_vt_local"
 _POS = "_vt_pos"
 
 
-def _shuffle_partitions(df: DataFrame) -> int:
-    value = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    try:
-        return max(int(value), 1)
-    except ValueError:
-        return 200
-
-
 def _run_starts(batch: pa.RecordBatch, group_cols: Sequence[str]) -> np.ndarray:
     """Boolean mask: True where a row's group differs from the row before it."""
     n = batch.num_rows
@@ -131,17 +123,17 @@ def number_within(
     ``prev_prefix + c``: the value of ``c`` on the previous row of the same
     group, NULL on a group's first row (a skew-safe ``lag``). Rows tied on
     every order column get distinct numbers in an unspecified order, as with
-    ``row_number``.
+    ``row_number``. Without ``partitions`` the range shuffle is sized by
+    adaptive execution; the checkpoint fixes the partitions either way.
     """
     group_cols = list(group_cols)
     sort_keys = [*group_cols, *order]
     prev_cols = list(prev_cols)
     prev_names = [prev_prefix + c for c in prev_cols]
-    parts = partitions or _shuffle_partitions(df)
     columns = df.columns
 
     ranged = (
-        df.repartitionByRange(parts, *sort_keys)
+        (df.repartitionByRange(partitions, *sort_keys) if partitions else df.repartitionByRange(*sort_keys))
         .sortWithinPartitions(*sort_keys)
         .checkpoint(eager=True)
         .withColumns({_PART: F.spark_partition_id(), _POS: F.monotonically_increasing_id()})
