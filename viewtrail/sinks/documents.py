@@ -143,7 +143,8 @@ def write_tsv(records: DataFrame, path: str, mode: str = "overwrite") -> None:
     tsv_lines(records).write.mode(mode).text(path)
 
 
-def _fs_path(spark: SparkSession, path: str):
+def filesystem_path(spark: SparkSession, path: str):
+    """The Hadoop ``Path`` for ``path`` and the file system that serves it."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -165,7 +166,7 @@ def publish_run(spark: SparkSession, df: DataFrame, target: str, fmt: str = "jso
     run_id = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
     run_path = f"{target.rstrip('/')}/{RUN_PREFIX}{run_id}"
     df.write.format(fmt).mode("errorifexists").save(run_path)
-    marker, fs = _fs_path(spark, f"{target.rstrip('/')}/{COMMIT_PREFIX}{run_id}")
+    marker, fs = filesystem_path(spark, f"{target.rstrip('/')}/{COMMIT_PREFIX}{run_id}")
     fs.create(marker, False).close()
     return run_path
 
@@ -179,14 +180,14 @@ def publish_run_parts(spark: SparkSession, parts: dict[str, DataFrame], target:
     run_path = f"{target.rstrip('/')}/{RUN_PREFIX}{run_id}"
     for name, df in parts.items():
         df.write.mode("errorifexists").parquet(f"{run_path}/{name}")
-    marker, fs = _fs_path(spark, f"{target.rstrip('/')}/{COMMIT_PREFIX}{run_id}")
+    marker, fs = filesystem_path(spark, f"{target.rstrip('/')}/{COMMIT_PREFIX}{run_id}")
     fs.create(marker, False).close()
     return run_path
 
 
 def committed_runs(spark: SparkSession, target: str) -> list[str]:
     """Folders of all published runs under ``target``, oldest first."""
-    root, fs = _fs_path(spark, target)
+    root, fs = filesystem_path(spark, target)
     if not fs.exists(root):
         return []
     names = sorted(st.getPath().getName() for st in fs.listStatus(root))
@@ -196,7 +197,7 @@ def committed_runs(spark: SparkSession, target: str) -> list[str]:
 
 def committed_run(spark: SparkSession, target: str) -> str | None:
     """The folder of the newest published run under ``target``, or None."""
-    root, fs = _fs_path(spark, target)
+    root, fs = filesystem_path(spark, target)
     if not fs.exists(root):
         return None
     names = [st.getPath().getName() for st in fs.listStatus(root)]

@@ -29,7 +29,7 @@ from viewtrail.operators.records import parse_records
 from viewtrail.sinks.documents import (
     COMMIT_PREFIX,
     DOCUMENT_SCHEMA,
-    _fs_path,
+    filesystem_path,
     committed_runs,
     read_documents,
 )
@@ -86,7 +86,7 @@ def _publish_batch(spark: SparkSession, target: str, batch_id: int, parts: dict[
     run_path = f"{target.rstrip('/')}/run-{attempt}"
     for name, df in parts.items():
         df.write.mode("errorifexists").parquet(f"{run_path}/{name}")
-    marker, fs = _fs_path(spark, f"{target.rstrip('/')}/{COMMIT_PREFIX}{attempt}")
+    marker, fs = filesystem_path(spark, f"{target.rstrip('/')}/{COMMIT_PREFIX}{attempt}")
     fs.create(marker, False).close()
 
 
