@@ -140,3 +140,24 @@ def test_flagship_plan_shape(spark, small_tables):
     assert plan.count("opensocial_viewer_id=") == 1
     assert "Python" not in plan and "MapInArrow" not in plan
     assert "landed_at" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_cluster_by_viewer_keeps_viewers_whole_and_cuts_hot_ones(spark):
+    from viewtrail.operators.layout import cluster_by_viewer
+
+    # Made-up rows: viewer 7 holds a third of them.
+    rows = [(7 if i % 3 == 0 else i % 50, f"/p{i % 7}", i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "viewer int, page string, t int")
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        out = cluster_by_viewer(df, ["page", "t"], max_rows=400).withColumn("_part", F.spark_partition_id())
+        parts = {}
+        for r in out.collect():
+            parts.setdefault(r.viewer, set()).add(r._part)
+    finally:
+        spark.conf.set(key, before)
+    assert out.count() == 3000
+    assert all(len(p) == 1 for v, p in parts.items() if v != 7)
+    assert len(parts[7]) > 1

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtrail.functions import clock
+from viewtrail.operators.layout import cluster_by_viewer
 from viewtrail.operators.ordering import number_within
 from viewtrail.operators.records import DOCUMENT_FIELDS
 
@@ -92,14 +93,13 @@ def last_accesses(records: DataFrame, n: int = 3) -> DataFrame:
 
 
 def accesses_by_viewer(records: DataFrame) -> DataFrame:
-    """Every access as a document, laid out so each viewer's documents are contiguous.
+    """Every access as a document, laid out so each viewer's documents lie together.
 
-    Range partitioning on the whole document keeps viewers in order across
-    partitions (and so across written files) while letting a very large
-    viewer continue into the next partition instead of filling one task.
+    Each viewer's documents go to one partition, so to one written file
+    (see :func:`viewtrail.operators.layout.cluster_by_viewer`); only a viewer
+    too large for one task is cut into several consecutive pieces.
     """
-    docs = records.select(*DOCUMENT_FIELDS)
-    return docs.repartitionByRange(*DOCUMENT_FIELDS).sortWithinPartitions(*DOCUMENT_FIELDS)
+    return cluster_by_viewer(records.select(*DOCUMENT_FIELDS), DOCUMENT_FIELDS)
 
 
 def last_access_per_viewer_page(records: DataFrame, n: int = 3) -> DataFrame:

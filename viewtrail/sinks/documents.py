@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from viewtrail.operators.layout import cluster_by_viewer
+
 DOCUMENT_SCHEMA = T.StructType(
     [
         T.StructField("viewer", T.IntegerType()),
@@ -116,13 +118,14 @@ def lookup_layout(df: DataFrame, split_large_viewers: bool = False) -> DataFrame
     Each viewer's documents land in one partition, so in one written file,
     and Parquet min/max statistics on viewer and page let a lookup skip
     every other file and row group. With ``split_large_viewers`` (for
-    unbounded per-viewer output) the ranges are cut on the whole sort key,
-    so files stay in the same global order but a viewer too large for one
-    task continues into the next file.
+    unbounded per-viewer output) a viewer too large for one task is cut into
+    several pieces (see :func:`viewtrail.operators.layout.cluster_by_viewer`);
+    every file stays sorted.
     """
-    order = ["viewer", "page", F.col("date").desc()]
-    ranged = df.repartitionByRange(*order) if split_large_viewers else df.repartitionByRange("viewer")
-    return ranged.sortWithinPartitions(*order)
+    order = ["page", F.col("date").desc()]
+    if split_large_viewers:
+        return cluster_by_viewer(df, order)
+    return df.repartitionByRange("viewer").sortWithinPartitions("viewer", *order)
 
 
 def write_lookup_table(
