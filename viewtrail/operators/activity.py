@@ -70,6 +70,55 @@ def daily_active_viewers(acc: DataFrame) -> DataFrame:
     )
 
 
+def _active_days(acc: DataFrame) -> DataFrame:
+    """One row per (viewer, day of access time) with at least one access."""
+    return acc.select("viewer", F.to_date("ts").alias("day")).distinct()
+
+
+def _first_days(active: DataFrame) -> DataFrame:
+    return active.groupBy("viewer").agg(F.min("day").alias("first_day"))
+
+
+def daily_new_viewers(acc: DataFrame) -> DataFrame:
+    """Per day: viewers seen for the first time that day, and all active viewers.
+
+    Both counts come from the per-(viewer, day) aggregate, so a viewer adds
+    at most one row per active day whatever its number of accesses.
+    """
+    active = _active_days(acc)
+    firsts = _first_days(active)
+    new = firsts.groupBy(F.col("first_day").alias("day")).agg(F.count(F.lit(1)).alias("new_viewers"))
+    actives = active.groupBy("day").agg(F.count(F.lit(1)).alias("active_viewers"))
+    return actives.join(new, "day", "left").select(
+        "day", F.coalesce("new_viewers", F.lit(0)).alias("new_viewers"), "active_viewers"
+    )
+
+
+def cohort_retention(acc: DataFrame) -> DataFrame:
+    """Viewers grouped by the day they were first seen, active again N days later.
+
+    One row per (cohort_day, days_since) that occurs: viewers = cohort members
+    active on cohort_day + days_since, cohort_size = members of the cohort,
+    share = viewers / cohort_size. Joins two aggregates keyed by viewer, each
+    at most one row per viewer and active day.
+    """
+    active = _active_days(acc)
+    firsts = _first_days(active)
+    joined = active.join(firsts, "viewer").select(
+        F.col("first_day").alias("cohort_day"),
+        F.datediff("day", "first_day").alias("days_since"),
+    )
+    counts = joined.groupBy("cohort_day", "days_since").agg(F.count(F.lit(1)).alias("viewers"))
+    sizes = counts.filter(F.col("days_since") == 0).select("cohort_day", F.col("viewers").alias("cohort_size"))
+    return counts.join(sizes, "cohort_day").select(
+        "cohort_day",
+        "days_since",
+        "viewers",
+        "cohort_size",
+        (F.col("viewers") / F.col("cohort_size")).alias("share"),
+    )
+
+
 def method_mix_by_page(acc: DataFrame) -> DataFrame:
     """Per (page, method): accesses and share of the page's accesses."""
     counts = acc.groupBy("page", "method").agg(F.count(F.lit(1)).alias("accesses"))

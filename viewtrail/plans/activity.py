@@ -35,6 +35,16 @@ def daily_active_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return act.daily_active_viewers(accesses(spark, tables_dir))
 
 
+def daily_new_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Viewers first seen each day, next to that day's active viewers."""
+    return act.daily_new_viewers(accesses(spark, tables_dir))
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each first-day cohort active again N days later."""
+    return act.cohort_retention(accesses(spark, tables_dir))
+
+
 def method_mix_by_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     return act.method_mix_by_page(accesses(spark, tables_dir))
 

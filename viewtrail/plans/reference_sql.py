@@ -154,6 +154,20 @@ DAILY_ACTIVE_VIEWERS = RECORDS_CTE + (
     "SELECT CAST(ts AS DATE) AS day, count(DISTINCT viewer) AS viewers, count(*) AS accesses "
     "FROM ok GROUP BY day"
 )
+_ACTIVE_DAYS = (
+    ", active AS (SELECT DISTINCT viewer, CAST(ts AS DATE) AS day FROM ok), "
+    "firsts AS (SELECT viewer, min(day) AS first_day FROM active GROUP BY viewer) "
+)
+DAILY_NEW_VIEWERS = RECORDS_CTE + _ACTIVE_DAYS + (
+    "SELECT a.day, count(*) FILTER (WHERE f.first_day = a.day) AS new_viewers, count(*) AS active_viewers "
+    "FROM active a JOIN firsts f USING (viewer) GROUP BY a.day"
+)
+COHORT_RETENTION = RECORDS_CTE + _ACTIVE_DAYS + (
+    ", counts AS (SELECT f.first_day AS cohort_day, CAST(a.day - f.first_day AS INTEGER) AS days_since, "
+    "count(*) AS viewers FROM active a JOIN firsts f USING (viewer) GROUP BY ALL) "
+    "SELECT c.cohort_day, c.days_since, c.viewers, s.viewers AS cohort_size, c.viewers / s.viewers AS share "
+    "FROM counts c JOIN counts s ON s.cohort_day = c.cohort_day AND s.days_since = 0"
+)
 METHOD_MIX_BY_PAGE = RECORDS_CTE + (
     "SELECT page, method, count(*) AS accesses, "
     "count(*) / sum(count(*)) OVER (PARTITION BY page) AS share FROM ok GROUP BY page, method"
@@ -304,6 +318,8 @@ ORACLES = {
     "daily_active_viewers": DAILY_ACTIVE_VIEWERS,
     "hourly_accesses_by_host": HOURLY_ACCESSES_BY_HOST,
     "method_mix_by_page": METHOD_MIX_BY_PAGE,
+    "daily_new_viewers": DAILY_NEW_VIEWERS,
+    "cohort_retention": COHORT_RETENTION,
     "viewer_daily_accesses": VIEWER_DAILY_ACCESSES,
     "page_transitions": PAGE_TRANSITIONS,
     "viewer_sessions": VIEWER_SESSIONS,
