@@ -70,10 +70,11 @@ def test_dedup_stream_keeps_first_delivery(spark, scratch):
     first = [("f", 0, "a", early), ("f", 1, "b", early)]
     second = [("f", 0, "a", later), ("f", 2, "c", later), ("f", 2, "c", early)]
     _land(spark, scratch, [first, second])
-    target, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
-    jobs.dedup_lines_stream(spark, f"{scratch}/in/*", target, ckpt, files_per_batch=1).awaitTermination()
+    sink, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    jobs.dedup_lines_stream(spark, f"{scratch}/in/*", sink, ckpt, files_per_batch=1).awaitTermination()
+    jobs.dedup_lines_stream(spark, f"{scratch}/in/*", sink, ckpt, files_per_batch=1).awaitTermination()
     got = sorted(
-        (r.byte_offset, r.landed_at) for r in jobs.all_tables(spark, target, "lines", jobs.FIRST_DELIVERY_SCHEMA).collect()
+        (r.byte_offset, r.landed_at) for r in spark.read.schema(jobs.FIRST_DELIVERY_SCHEMA).parquet(sink).collect()
     )
     assert got == [(0, early), (1, early), (2, early)]
 

@@ -19,6 +19,8 @@ from __future__ import annotations
 
 import uuid
 
+import pandas as pd
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -306,24 +308,41 @@ FIRST_DELIVERY_SCHEMA = T.StructType(
 )
 
 
+def _first_delivery(key, batches, state):
+    """Per line position: emit its earliest delivery the first time it is seen."""
+    if state.exists:
+        for _ in batches:
+            pass
+        return
+    first = None
+    for pdf in batches:
+        if len(pdf):
+            row = pdf.loc[pdf["landed_at"].idxmin()]
+            if first is None or row["landed_at"] < first["landed_at"]:
+                first = row
+    state.update((True,))
+    if first is not None:
+        yield pd.DataFrame([first[["source_file", "byte_offset", "value", "landed_at"]]])
+
+
 def dedup_lines_stream(
-    spark: SparkSession, source_dir: str, target: str, checkpoint: str,
+    spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str,
     files_per_batch: int | None = None, trigger: dict | None = None,
 ):
     """Pass only the first delivery of each line position (source_file, byte_offset).
 
-    Within a micro-batch the earliest landed_at wins; positions published by
-    earlier micro-batches are dropped, whatever their delay. Each run holds
-    the first deliveries its micro-batch let through.
+    Keyed state in Spark's state store remembers every position seen, so a
+    later copy is dropped whatever its delay; within one micro-batch the
+    copy that landed first wins. First deliveries are appended to a file
+    sink in ``sink_dir`` (exactly once, by the sink's commit log).
     """
-
-    def step(batch_df: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        first = batch_df.groupBy(*POSITION).agg(F.min(F.struct("landed_at", "value")).alias("_f"))
-        first = first.select(*POSITION, F.col("_f.value").alias("value"), F.col("_f.landed_at").alias("landed_at"))
-        seen = all_tables(spark, target, "lines", FIRST_DELIVERY_SCHEMA).select(*POSITION)
-        return {"lines": first.join(seen, POSITION, "left_anti")}
-
-    writer = line_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(
-        _exactly_once(spark, target, step)
+    lines = line_stream(spark, source_dir, files_per_batch)
+    firsts = lines.groupBy(*POSITION).applyInPandasWithState(
+        _first_delivery,
+        outputStructType=FIRST_DELIVERY_SCHEMA,
+        stateStructType="seen boolean",
+        outputMode="append",
+        timeoutConf="NoTimeout",
     )
+    writer = firsts.writeStream.format("parquet").outputMode("append").option("path", sink_dir)
     return _start(writer, checkpoint, trigger or {"availableNow": True})
