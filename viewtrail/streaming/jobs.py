@@ -6,10 +6,11 @@ up once and the query's progress is kept in its checkpoint folder.
 
 Two kinds of sinks keep results exactly once across stops and restarts:
 
-* append-only results go to Spark's file sink, whose commit log records
-  which files belong to which micro-batch;
-* results that change (per-viewer last N, last seen, counts, seen lines)
-  are kept as published runs (see :mod:`viewtrail.sinks.documents`), one
+* append-only results (every access, first deliveries, watermarked hourly
+  counts) go to Spark's file sink, whose commit log records which files
+  belong to which micro-batch;
+* results that change (per-viewer last N, last seen, counts) are kept as
+  published runs (see :mod:`viewtrail.sinks.documents`), one
   per micro-batch and named by its batch id. A micro-batch that Spark
   replays after a stop finds its run already published and is skipped, and
   a run stopped before publishing is never seen, so every line counts once.
