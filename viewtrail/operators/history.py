@@ -48,8 +48,9 @@ def timed(df: DataFrame) -> DataFrame:
     return df
 
 
-def _newest_first(df: DataFrame) -> DataFrame:
-    return timed(df).withColumn(NEWEST_FIRST_KEY, -F.col("ts_seconds"))
+def _newest_first(df: DataFrame, keep: list[str]) -> DataFrame:
+    """Only ``keep`` and the newest-first key: the numbering materialises what it gets."""
+    return timed(df).select(*keep, (-F.col("ts_seconds")).alias(NEWEST_FIRST_KEY))
 
 
 def _keeps_nothing(n: int) -> bool:
@@ -59,7 +60,7 @@ def _keeps_nothing(n: int) -> bool:
 def viewer_history(records: DataFrame) -> DataFrame:
     """Every access with ``rank`` 1, 2, 3 ... newest first within its viewer."""
     ranked = number_within(
-        _newest_first(records),
+        _newest_first(records, list(DOCUMENT_FIELDS)),
         ["viewer"],
         [NEWEST_FIRST_KEY, "page", "query", "date"],
         name="rank",
@@ -113,7 +114,7 @@ def last_access_per_viewer_page(records: DataFrame, n: int = 3) -> DataFrame:
         return records.select(*cols, F.lit(0).alias("rank")).limit(0)
     if n == -1 or n > GROUP_LIMIT_MAX:
         ranked = number_within(
-            _newest_first(records),
+            _newest_first(records, cols),
             ["viewer", "page"],
             [NEWEST_FIRST_KEY, "query", "date"],
             name="rank",
@@ -167,7 +168,10 @@ def lookup_viewer_page(docs: DataFrame, viewer: int, page: str) -> DataFrame:
     """
     hits = docs.filter((F.col("viewer") == F.lit(viewer)) & (F.col("page") == F.lit(page)))
     numbered = number_within(
-        _newest_first(hits), ["viewer", "page"], [NEWEST_FIRST_KEY, "query", "date"], name="pos"
+        _newest_first(hits, ["viewer", "page", "date", "query"]),
+        ["viewer", "page"],
+        [NEWEST_FIRST_KEY, "query", "date"],
+        name="pos",
     )
     return numbered.select(
         "viewer", "page", "date", "query", F.col("pos").cast("int").alias("pos")

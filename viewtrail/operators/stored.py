@@ -63,7 +63,7 @@ def trim(docs: DataFrame, n: int = 3) -> DataFrame:
     if n == 0 or n < -1:
         return keyed.select(*cols, F.lit(0).alias("rank")).limit(0)
     if n == -1 or n > GROUP_LIMIT_MAX:
-        ranked = number_within(keyed, ["viewer"], order, name="rank")
+        ranked = number_within(keyed.select(*cols, "_ts_seconds"), ["viewer"], order, name="rank")
         ranked = ranked.select(*cols, F.col("rank").cast("int").alias("rank"))
         return ranked if n == -1 else ranked.filter(F.col("rank") <= n)
     window = Window.partitionBy("viewer").orderBy(*[F.col(c) if isinstance(c, str) else c for c in order])
@@ -76,7 +76,7 @@ def lookup(docs: DataFrame, viewer: int, page: str | None = None) -> DataFrame:
 
     Index order: page ascending, date descending as text, then doc_id.
     """
-    hits = docs.filter(F.col("viewer") == F.lit(viewer))
+    hits = docs.select("doc_id", "viewer", "page", "date", "query").filter(F.col("viewer") == F.lit(viewer))
     if page is not None:
         hits = hits.filter(F.col("page") == F.lit(page))
     numbered = number_within(
@@ -112,7 +112,7 @@ def merge(stored: DataFrame, fresh: DataFrame, n: int = 3) -> DataFrame:
         return keyed.select(*DOC_FIELDS, F.lit(0).alias("rank")).limit(0)
     order = [F.col("_ts_seconds").desc(), "page", "_qkey", "date"]
     if n == -1 or n > GROUP_LIMIT_MAX:
-        ranked = number_within(keyed, ["viewer"], order, name="rank")
+        ranked = number_within(keyed.select(*DOC_FIELDS, "_qkey", "_ts_seconds"), ["viewer"], order, name="rank")
         ranked = ranked.select(*DOC_FIELDS, F.col("rank").cast("int").alias("rank"))
         return ranked if n == -1 else ranked.filter(F.col("rank") <= n)
     window = Window.partitionBy("viewer").orderBy(*[F.col(c) if isinstance(c, str) else c for c in order])
