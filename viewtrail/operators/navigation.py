@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 def page_transition_rank(
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-9,
+    tolerance: float = 1e-7,
     max_iterations: int = 400,
     check_every: int = 5,
 ) -> DataFrame:
@@ -27,7 +27,9 @@ def page_transition_rank(
     normalised edges and aggregates by target page. Scores are checkpointed
     after every step, so each step's plan stays small, and every
     ``check_every`` steps the largest relative change is read; iteration
-    stops once it is below ``tolerance``.
+    stops once it is below ``tolerance``. The error left after a step whose
+    relative change is t is about t * d / (1 - d), so the default 1e-7 keeps
+    every score within about 1e-6 of its fixed point.
     """
     spark = edges.sparkSession
     weights = edges.groupBy("from_page", "to_page").agg(F.sum("transitions").alias("w"))
