@@ -160,3 +160,49 @@ def test_checked_document_reader(spark, scratch):
     assert dict(good.dtypes)["viewer"] == "int"
     assert rejected.count() == 3
     assert good.filter(F.col("query").isNull()).count() == 1
+
+
+def _write_log_files(folder: str) -> None:
+    # Made-up log files: three viewers, an anonymous line, a broken line, one gzip file.
+    os.makedirs(folder, exist_ok=True)
+    line = 'w001 2012-08-0{d} 10:00:0{s} - "GET /p{i}?opensocial_viewer_id={v}" 200 5 "-" "UA"'
+    plain = [line.format(d=1 + i % 3, s=i % 10, i=i, v=1 + i % 3) for i in range(12)]
+    plain += ['w001 2012-08-01 10:00:00 - "GET /static.png" 200 5 "-" "UA"', "broken"]
+    _write(f"{folder}/a.log", "\n".join(plain).encode())
+    _write(f"{folder}/b.log.gz", (line.format(d=9, s=0, i=99, v=1) + "\n").encode(), gz=True)
+
+
+def test_last_access_job_from_files(spark, scratch):
+    from viewtrail.plans.jobs import run_last_access_job
+
+    _write_log_files(f"{scratch}/logs")
+    target = f"{scratch}/docs"
+    run_last_access_job(spark, f"{scratch}/logs", target, n=2)
+    docs = sinks.read_documents(spark, target).collect()
+    by_viewer = {}
+    for d in docs:
+        by_viewer.setdefault(d.viewer, []).append(d.page)
+    assert sorted(by_viewer) == [1, 2, 3]
+    assert all(len(p) == 2 for p in by_viewer.values())
+    assert "/p99" in by_viewer[1]
+    run_last_access_job(spark, f"{scratch}/logs", target, n=2)
+    assert sinks.read_documents(spark, target).count() == 12
+    published = f"{scratch}/published"
+    run_last_access_job(spark, [f"{scratch}/logs/a.log", f"{scratch}/logs/b.log.gz"], published, n=2, mode="publish")
+    run_last_access_job(spark, f"{scratch}/logs", published, n=2, mode="publish")
+    assert sinks.read_committed_documents(spark, published).count() == 6
+
+
+def test_every_access_job_keeps_each_viewer_in_one_file(spark, scratch):
+    from viewtrail.plans.jobs import run_every_access_job
+
+    _write_log_files(f"{scratch}/logs")
+    target = f"{scratch}/every"
+    run_every_access_job(spark, f"{scratch}/logs", target)
+    owners = {}
+    for part in glob.glob(f"{target}/part-*"):
+        for row in spark.read.schema(sinks.DOCUMENT_SCHEMA).json(part).collect():
+            owners.setdefault(row.viewer, set()).add(part)
+    assert sorted(owners) == [1, 2, 3]
+    assert all(len(files) == 1 for files in owners.values())
+    assert sinks.read_documents(spark, target).count() == 13
