@@ -206,3 +206,11 @@ def test_every_access_job_keeps_each_viewer_in_one_file(spark, scratch):
     assert sorted(owners) == [1, 2, 3]
     assert all(len(files) == 1 for files in owners.values())
     assert sinks.read_documents(spark, target).count() == 13
+
+
+def test_collection_target_needs_no_path(spark):
+    df = spark.createDataFrame(DOCS, "viewer int, date string, page string, query string")
+    writer, path = sinks.document_writer(df, "games.last_access", "mongodb")
+    assert path is None and writer is not None
+    _, folder = sinks.document_writer(df, "/out/docs", "json")
+    assert folder == "/out/docs"

@@ -58,11 +58,11 @@ def document_writer(df: DataFrame, target: str, fmt: str = "json", mode: str = "
 
 
 def write_documents(
-    df: DataFrame, target: str, fmt: str = "json", mode: str = "append", **options
+    df: DataFrame, target: str, format: str = "json", mode: str = "append", **options
 ) -> None:
     """Write one document per row (viewer, date, page, query) to ``target``.
 
-    ``fmt`` is a Spark file format ("json" gives JSON Lines, "parquet", ...)
+    ``format`` is a Spark file format ("json" gives JSON Lines, "parquet", ...)
     with ``target`` a folder, or "mongodb" with ``target`` a
     ``database.collection`` name for the MongoDB Spark connector (which must
     be on the classpath). Documents carry no key: a second run in "append"
@@ -71,20 +71,20 @@ def write_documents(
     docs = df.select(
         F.col("viewer").cast("int"), "date", "page", "query"
     )
-    writer, path = document_writer(docs, target, fmt, mode, **options)
+    writer, path = document_writer(docs, target, format, mode, **options)
     if path is None:
         writer.save()
     else:
         writer.save(path)
 
 
-def read_documents(spark: SparkSession, target: str, fmt: str = "json", **options) -> DataFrame:
+def read_documents(spark: SparkSession, target: str, format: str = "json", **options) -> DataFrame:
     """Read documents back with the declared schema (viewer INT), no inference."""
-    if fmt == MONGODB:
+    if format == MONGODB:
         database, collection = split_collection(target)
         reader = spark.read.format(MONGODB).option("database", database)
         return reader.option("collection", collection).schema(DOCUMENT_SCHEMA).load()
-    return spark.read.format(fmt).options(**options).schema(DOCUMENT_SCHEMA).load(target)
+    return spark.read.format(format).options(**options).schema(DOCUMENT_SCHEMA).load(target)
 
 
 CORRUPT = "_corrupt_record"
