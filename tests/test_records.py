@@ -135,3 +135,45 @@ def test_parse_records_keeps_columns(spark, col):
     df = spark.createDataFrame([("f", 3, PLAIN.format("/a?" + K + "=5"))], f"source_file string, byte_offset long, {col} string")
     row = rec.parse_records(df, col, keep=["source_file", "byte_offset"]).first()
     assert (row.source_file, row.byte_offset, row.viewer, row.status) == ("f", 3, 5, "ok")
+
+
+def test_grammar_against_a_backtracking_reference_on_random_lines(spark):
+    import random
+    import re
+
+    ch = "[^\\n\\r\\x85\\u2028\\u2029]"
+    reference = re.compile(
+        r"(w[0-9]{3,4}) ([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}) "
+        + ch + r'+? "(' + ch + r"+?) (" + ch + r'+?)" ' + ch + r'+? "' + ch + r'+?" "('
+        + ch + r'+?)"(' + ch + r"*)(?:\r\n|[\n\r\x85\u2028\u2029])?\Z"
+    )
+    # Made-up fragments that stress every delimiter of the grammar.
+    pieces = ['"', " ", '" ', ' "', '" "', "x", "?", "=", "7", "\r", "\n", "\r\n", "\x85",
+              "\u2028", "GET", "/a", K + "=", "\\", "-", "é"]
+    rnd = random.Random(20120801)
+
+    plain = [p for p in pieces if p not in ("\r", "\n", "\r\n", "\x85", "\u2028")]
+
+    def part(low: int) -> str:
+        pool = pieces if rnd.random() < 0.1 else plain
+        return "".join(rnd.choice(pool) for _ in range(rnd.randint(low, 3)))
+
+    lines = []
+    for _ in range(4000):
+        head = rnd.choice(["w001 2012-08-01 10:00:00 ", "w1234 2012-13-45 25:61:61 ", "w01 2012-08-01 10:00:00 "])
+        lines.append(
+            head + part(1) + ' "' + part(1) + " " + part(1) + '" ' + part(1) + ' "' + part(1)
+            + '" "' + part(0) + '"' + part(0)
+        )
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i long, value string")
+    got = {r.i: r for r in rec.parse_records(df, keep=["i"]).collect()}
+    parsed = 0
+    for i, line in enumerate(lines):
+        m = reference.match(line)
+        row = got[i]
+        if m is None:
+            assert row.status == "malformed", repr(line)
+        else:
+            parsed += 1
+            assert [row.host, row.date, row.method, row.path, row.ua, row.other] == list(m.groups()), repr(line)
+    assert parsed > 500
