@@ -177,3 +177,55 @@ def test_grammar_against_a_backtracking_reference_on_random_lines(spark):
             parsed += 1
             assert [row.host, row.date, row.method, row.path, row.ua, row.other] == list(m.groups()), repr(line)
     assert parsed > 500
+
+
+def _split_two(path: str) -> tuple[str, str]:
+    """Brute-force split: at most two non-empty pieces, '?' runs as separators, rest kept whole."""
+    i, n = 0, len(path)
+    while i < n and path[i] == "?":
+        i += 1
+    if i == n:
+        return "", ""
+    j = path.find("?", i)
+    if j < 0:
+        return path[i:], ""
+    k = j
+    while k < n and path[k] == "?":
+        k += 1
+    return path[i:j], path[k:]
+
+
+def test_page_query_split_against_brute_force(spark):
+    import random
+
+    from viewtrail.functions import logline
+
+    rnd = random.Random(7)
+    paths = ["".join(rnd.choice("??/a b=" + "x") for _ in range(rnd.randint(0, 10))) for _ in range(3000)]
+    df = spark.createDataFrame([(p,) for p in paths], "path string")
+    got = df.select(
+        "path", logline.page_of(F.col("path")).alias("page"), logline.query_of(F.col("path")).alias("query")
+    ).collect()
+    for row in got:
+        assert (row.page, row.query) == _split_two(row.path), repr(row.path)
+
+
+def test_rolled_time_against_calendar_arithmetic(spark):
+    import random
+
+    rnd = random.Random(11)
+    rows = []
+    for _ in range(2000):
+        y, mo, d, h, mi, s = (rnd.randint(1950, 2050), *[rnd.randint(0, 99) for _ in range(5)])
+        rows.append((f"{y:04d}-{mo:02d}-{d:02d} {h:02d}:{mi:02d}:{s:02d}", y, mo, d, h, mi, s))
+    df = spark.createDataFrame([(r[0],) for r in rows], "date string")
+    got = df.select(
+        clock.access_time_of(F.col("date")).alias("ts"), clock.access_seconds_of(F.col("date")).alias("sec")
+    ).collect()
+    epoch = dt.datetime(1970, 1, 1)
+    for (date, y, mo, d, h, mi, s), row in zip(rows, got):
+        months = mo - 1
+        first = dt.datetime(y + months // 12, months % 12 + 1, 1)
+        want = first + dt.timedelta(days=d - 1, hours=h, minutes=mi, seconds=s)
+        assert row.ts == want, date
+        assert row.sec == int((want - epoch).total_seconds()), date
