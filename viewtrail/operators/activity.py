@@ -75,22 +75,22 @@ def _active_days(acc: DataFrame) -> DataFrame:
     return acc.select("viewer", F.to_date("ts").alias("day")).distinct()
 
 
-def _first_days(active: DataFrame) -> DataFrame:
-    return active.groupBy("viewer").agg(F.min("day").alias("first_day"))
+def _with_first_day(active: DataFrame) -> DataFrame:
+    """Active days with each viewer's first day, from a window over its active days."""
+    return active.withColumn("first_day", F.min("day").over(Window.partitionBy("viewer")))
 
 
 def daily_new_viewers(acc: DataFrame) -> DataFrame:
     """Per day: viewers seen for the first time that day, and all active viewers.
 
-    Both counts come from the per-(viewer, day) aggregate, so a viewer adds
-    at most one row per active day whatever its number of accesses.
+    One pass: the per-(viewer, day) aggregate (a viewer adds at most one row
+    per active day, whatever its number of accesses), a window for each
+    viewer's first day, and a count per day.
     """
-    active = _active_days(acc)
-    firsts = _first_days(active)
-    new = firsts.groupBy(F.col("first_day").alias("day")).agg(F.count(F.lit(1)).alias("new_viewers"))
-    actives = active.groupBy("day").agg(F.count(F.lit(1)).alias("active_viewers"))
-    return actives.join(new, "day", "left").select(
-        "day", F.coalesce("new_viewers", F.lit(0)).alias("new_viewers"), "active_viewers"
+    days = _with_first_day(_active_days(acc))
+    return days.groupBy("day").agg(
+        F.count(F.when(F.col("day") == F.col("first_day"), F.lit(1))).alias("new_viewers"),
+        F.count(F.lit(1)).alias("active_viewers"),
     )
 
 
@@ -99,23 +99,21 @@ def cohort_retention(acc: DataFrame) -> DataFrame:
 
     One row per (cohort_day, days_since) that occurs: viewers = cohort members
     active on cohort_day + days_since, cohort_size = members of the cohort,
-    share = viewers / cohort_size. Joins two aggregates keyed by viewer, each
-    at most one row per viewer and active day.
+    share = viewers / cohort_size. One pass over the accesses; the windows
+    run over per-(viewer, day) and per-(cohort, day) aggregates.
     """
-    active = _active_days(acc)
-    firsts = _first_days(active)
-    joined = active.join(firsts, "viewer").select(
+    days = _with_first_day(_active_days(acc))
+    counts = days.groupBy(
         F.col("first_day").alias("cohort_day"),
         F.datediff("day", "first_day").alias("days_since"),
-    )
-    counts = joined.groupBy("cohort_day", "days_since").agg(F.count(F.lit(1)).alias("viewers"))
-    sizes = counts.filter(F.col("days_since") == 0).select("cohort_day", F.col("viewers").alias("cohort_size"))
-    return counts.join(sizes, "cohort_day").select(
+    ).agg(F.count(F.lit(1)).alias("viewers"))
+    size = F.max(F.when(F.col("days_since") == 0, F.col("viewers"))).over(Window.partitionBy("cohort_day"))
+    return counts.select(
         "cohort_day",
         "days_since",
         "viewers",
-        "cohort_size",
-        (F.col("viewers") / F.col("cohort_size")).alias("share"),
+        size.alias("cohort_size"),
+        (F.col("viewers") / size).alias("share"),
     )
 
 

@@ -6,7 +6,7 @@ returns a lazy DataFrame. Scans read only the columns a job needs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtrail.functions import clock
@@ -73,13 +73,12 @@ def line_status_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines per (source file, status) and their share of the file's lines."""
     recs = all_records(spark, tables_dir, keep=["source_file"])
     counts = recs.groupBy("source_file", "status").agg(F.count(F.lit(1)).alias("lines"))
-    per_file = counts.groupBy("source_file").agg(F.sum("lines").alias("_file_lines"))
-    joined = counts.join(per_file, "source_file")
-    return joined.select(
+    per_file = Window.partitionBy("source_file")
+    return counts.select(
         "source_file",
         "status",
         "lines",
-        (F.col("lines") / F.col("_file_lines")).alias("share"),
+        (F.col("lines") / F.sum("lines").over(per_file)).alias("share"),
     )
 
 
