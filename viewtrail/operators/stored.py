@@ -123,13 +123,24 @@ def merge(stored: DataFrame, fresh: DataFrame, n: int = 3) -> DataFrame:
 def changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Documents in exactly one of two collections: 'added' (only after) or 'removed'.
 
-    Documents compare on viewer, date, page and query, NULL query as ''.
+    Documents compare on viewer, date, page and query, NULL query as ''. One
+    full outer join on that key reads each collection once.
     """
-    def keyed(df: DataFrame) -> DataFrame:
-        return df.select(*DOC_FIELDS, F.coalesce(F.col("query"), F.lit("")).alias("_qkey"))
-
     key = ["viewer", "date", "page", "_qkey"]
-    b, a = keyed(before), keyed(after)
-    added = a.join(b.select(*key), key, "left_anti").select(F.lit("added").alias("change"), *DOC_FIELDS)
-    removed = b.join(a.select(*key), key, "left_anti").select(F.lit("removed").alias("change"), *DOC_FIELDS)
-    return added.unionByName(removed)
+
+    def keyed(df: DataFrame, tag: str) -> DataFrame:
+        return df.select(
+            "viewer", "date", "page", F.coalesce(F.col("query"), F.lit("")).alias("_qkey"),
+            F.col("query").alias(f"_q_{tag}"), F.lit(True).alias(f"_in_{tag}"),
+        )
+
+    both = keyed(before, "b").join(keyed(after, "a"), key, "full_outer")
+    only_after = F.col("_in_b").isNull()
+    only_before = F.col("_in_a").isNull()
+    return both.filter(only_after | only_before).select(
+        F.when(only_after, F.lit("added")).otherwise(F.lit("removed")).alias("change"),
+        "viewer",
+        "date",
+        "page",
+        F.when(only_after, F.col("_q_a")).otherwise(F.col("_q_b")).alias("query"),
+    )
