@@ -214,3 +214,22 @@ def test_collection_target_needs_no_path(spark):
     assert path is None and writer is not None
     _, folder = sinks.document_writer(df, "/out/docs", "json")
     assert folder == "/out/docs"
+
+
+def test_collection_replaced_by_trim_and_merge(spark, scratch):
+    from viewtrail.plans import stored
+
+    # Made-up stored documents: a rerun copy and a viewer with four documents.
+    docs = spark.createDataFrame(
+        [(f"d{i}", 1, f"2012-08-0{i} 10:00:00", "/p", None if i == 1 else "q") for i in range(1, 5)]
+        + [("d9", 1, "2012-08-04 10:00:00", "/p", "q"), ("d8", 2, "2012-08-01 10:00:00", "/a", "")],
+        "doc_id string, viewer int, date string, page string, query string",
+    )
+    target = f"{scratch}/collection"
+    stored.replace_with_trimmed(spark, docs, target, 2)
+    kept = sorted((r.viewer, r.date) for r in sinks.read_committed_documents(spark, target).collect())
+    assert kept == [(1, "2012-08-03 10:00:00"), (1, "2012-08-04 10:00:00"), (2, "2012-08-01 10:00:00")]
+    fresh = spark.createDataFrame([(2, "2012-08-09 10:00:00", "/b", "")], "viewer int, date string, page string, query string")
+    stored.replace_with_merged(spark, sinks.read_committed_documents(spark, target), fresh, target, 1)
+    kept = sorted((r.viewer, r.date) for r in sinks.read_committed_documents(spark, target).collect())
+    assert kept == [(1, "2012-08-04 10:00:00"), (2, "2012-08-09 10:00:00")]

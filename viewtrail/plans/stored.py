@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from viewtrail.operators import stored as st
 from viewtrail.operators.records import to_documents
 from viewtrail.plans.lines import usable
+from viewtrail.sinks.documents import publish_run
 from viewtrail.sources.tables import access_docs
 
 
@@ -61,3 +62,23 @@ def viewer_docs_changes(spark: SparkSession, tables_dir: str, n: int = 3) -> Dat
     before = st.dedup(access_docs(spark, tables_dir)).select(*st.DOC_FIELDS)
     after = merged_documents(spark, tables_dir, n).select(*st.DOC_FIELDS)
     return st.changes(before, after)
+
+
+def replace_with_trimmed(spark: SparkSession, docs: DataFrame, target: str, n: int = 3) -> str:
+    """Publish the repaired collection: each viewer's ``n`` newest distinct documents.
+
+    The kept documents become a new published run under ``target``; readers
+    of the collection (:func:`viewtrail.sinks.documents.read_committed_documents`)
+    see only them from then on, and the documents left out are gone from the
+    collection without deleting any file the job did not write.
+    """
+    kept = st.trim(st.dedup(docs).drop("copies"), n).select(*st.DOC_FIELDS)
+    return publish_run(spark, kept, target)
+
+
+def replace_with_merged(
+    spark: SparkSession, stored_docs: DataFrame, fresh_docs: DataFrame, target: str, n: int = 3
+) -> str:
+    """Publish the merge of new documents into a collection as its new content."""
+    merged = st.merge(stored_docs.select(*st.DOC_FIELDS), fresh_docs, n).select(*st.DOC_FIELDS)
+    return publish_run(spark, merged, target)
