@@ -161,3 +161,34 @@ def test_cluster_by_viewer_keeps_viewers_whole_and_cuts_hot_ones(spark):
     assert out.count() == 3000
     assert all(len(p) == 1 for v, p in parts.items() if v != 7)
     assert len(parts[7]) > 1
+
+
+def test_whole_history_with_a_viewer_holding_a_third_of_lines(spark, data_dir):
+    import os
+
+    from viewtrail.operators import records as rec
+    from viewtrail.operators.ordering import number_within
+
+    lines = spark.read.parquet(os.path.join(data_dir, "sf0.01", "applog_lines.parquet"))
+    # Derived input: every third line is rewritten to the monitoring viewer's id.
+    hot = F.regexp_replace("value", "opensocial_viewer_id=[0-9]+", "opensocial_viewer_id=2046000017")
+    skewed = lines.withColumn(
+        "value", F.when(F.xxhash64("source_file", "byte_offset") % 3 == 0, hot).otherwise(F.col("value"))
+    )
+    accesses = rec.usable_records(skewed).select("viewer", "date", "page", "query", "ts", "ts_seconds")
+    ranked = hist.viewer_history(accesses)
+    stats = ranked.groupBy("viewer").agg(
+        F.count(F.lit(1)).alias("n"), F.min("rank").alias("lo"), F.max("rank").alias("hi"),
+        F.count_distinct("rank").alias("distinct_ranks"),
+    )
+    assert stats.filter("lo <> 1 OR hi <> n OR distinct_ranks <> n").count() == 0
+    hot_rows = stats.filter("viewer = 2046000017").first().n
+    assert hot_rows > accesses.count() / 4
+    spread_over = (
+        number_within(accesses.withColumn("k", -F.col("ts_seconds")), ["viewer"], ["k", "page"], partitions=8)
+        .filter("viewer = 2046000017")
+        .select(F.spark_partition_id())
+        .distinct()
+        .count()
+    )
+    assert spread_over > 1
