@@ -233,3 +233,15 @@ def test_collection_replaced_by_trim_and_merge(spark, scratch):
     stored.replace_with_merged(spark, sinks.read_committed_documents(spark, target), fresh, target, 1)
     kept = sorted((r.viewer, r.date) for r in sinks.read_committed_documents(spark, target).collect())
     assert kept == [(1, "2012-08-04 10:00:00"), (2, "2012-08-09 10:00:00")]
+
+
+def test_spread_only_when_the_scan_has_too_few_splits(spark):
+    from viewtrail.sources.tables import spread
+
+    slots = spark.sparkContext.defaultParallelism
+    many = spark.range(0, 1000, numPartitions=slots + 2).withColumn("value", F.col("id").cast("string"))
+    assert spread(many, "value") is many
+    few = spark.range(0, 1000, numPartitions=1).withColumn("value", F.col("id").cast("string"))
+    spread_out = spread(few, "value")
+    assert spread_out.rdd.getNumPartitions() == slots
+    assert spread_out.count() == 1000
