@@ -90,3 +90,23 @@ def test_every_access_sink_is_exactly_once(spark, scratch):
     want = rec.to_documents(rec.usable_records(lines))
     assert sorted(got.collect()) == sorted(want.collect())
     assert got.filter(F.col("viewer").isNull()).count() == 0
+
+
+def test_upserted_stream_tables_equal_batch_results(spark, scratch):
+    batches = _made_up_batches()
+    _land(spark, scratch, batches)
+    source = f"{scratch}/in/*"
+    lines = _batch(spark, [r for b in batches for r in b])
+
+    seen, seen_ckpt = f"{scratch}/seen", f"{scratch}/seen_ckpt"
+    for _ in range(2):
+        jobs.viewer_last_seen_stream(spark, source, seen, seen_ckpt, files_per_batch=1).awaitTermination()
+    got = jobs.latest_table(spark, seen, "viewers", jobs.LAST_SEEN_SCHEMA)
+    want = hist.viewer_last_seen(rec.usable_records(lines))
+    assert sorted(got.collect()) == sorted(want.select(*jobs.LAST_SEEN_SCHEMA.names).collect())
+
+    counts, counts_ckpt = f"{scratch}/counts", f"{scratch}/counts_ckpt"
+    jobs.line_status_counts_stream(spark, source, counts, counts_ckpt, files_per_batch=1).awaitTermination()
+    got = {r.status: r.lines for r in jobs.latest_table(spark, counts, "counts", jobs.COUNT_SCHEMA).collect()}
+    want = {r.status: r["count"] for r in rec.classify_lines(lines).groupBy("status").count().collect()}
+    assert got == want
