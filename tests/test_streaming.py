@@ -110,3 +110,19 @@ def test_upserted_stream_tables_equal_batch_results(spark, scratch):
     got = {r.status: r.lines for r in jobs.latest_table(spark, counts, "counts", jobs.COUNT_SCHEMA).collect()}
     want = {r.status: r["count"] for r in rec.classify_lines(lines).groupBy("status").count().collect()}
     assert got == want
+
+
+def test_hourly_stream_counts_late_lines_too(spark, scratch):
+    batches = _made_up_batches()
+    _land(spark, scratch, batches)
+    target, ckpt = f"{scratch}/hourly", f"{scratch}/hourly_ckpt"
+    jobs.hourly_accesses_stream(spark, f"{scratch}/in/*", target, ckpt, files_per_batch=1).awaitTermination()
+    got = {(r.host, r.hour): (r.lines, r.ok_lines) for r in jobs.latest_table(spark, target, "hourly", jobs.HOURLY_SCHEMA).collect()}
+    lines = _batch(spark, [r for b in batches for r in b])
+    recs = rec.parse_records(lines).filter("status <> 'malformed'").collect()
+    want = {}
+    for r in recs:
+        key = (r.host, r.ts.replace(minute=0, second=0, microsecond=0))
+        lines_n, ok_n = want.get(key, (0, 0))
+        want[key] = (lines_n + 1, ok_n + (r.status == "ok"))
+    assert got == want
