@@ -245,3 +245,11 @@ def test_spread_only_when_the_scan_has_too_few_splits(spark):
     spread_out = spread(few, "value")
     assert spread_out.rdd.getNumPartitions() == slots
     assert spread_out.count() == 1000
+
+
+def test_command_line_runs_the_flagship_job(spark, scratch):
+    from viewtrail.__main__ import main
+
+    _write_log_files(f"{scratch}/logs")
+    assert main(["last-access", f"{scratch}/logs", f"{scratch}/cli", "1"]) == 0
+    assert sinks.read_documents(spark, f"{scratch}/cli").count() == 3
