@@ -146,7 +146,8 @@ def compare_with_next(docs: DataFrame, *, slice_rows: int = 5_000) -> DataFrame:
     place.
     """
     keyed = docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    part = cuts_at_or_below(F.col("doc_id"), order_slices(keyed, "doc_id", slice_rows))
+    cuts = order_slices(keyed, "doc_id", slice_rows)
+    part = cuts_at_or_below(F.col("doc_id"), cuts)
     # One row for each slice: its first id, and the slice before it in the circle.
     firsts = sorted(
         (r["slice"], r["first"]["doc_id"])
@@ -163,7 +164,7 @@ def compare_with_next(docs: DataFrame, *, slice_rows: int = 5_000) -> DataFrame:
         .join(F.broadcast(before), "slice")
         .select(F.explode(places).alias("place"), "doc_id", "text")
         .select("place.slice", "place.guest", "doc_id", "text")
-        .repartition("slice")
+        .repartitionById(len(cuts) + 1, "slice")
         .sortWithinPartitions("slice", "guest", "doc_id", "text")
         .mapInArrow(_compare, COMPARED)
     )

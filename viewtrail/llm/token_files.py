@@ -16,6 +16,7 @@ fetch any span of ids by reading only its blocks.
 
 from __future__ import annotations
 
+import json
 import os
 import struct
 import uuid
@@ -37,7 +38,9 @@ NULL_ID = -(2**63)
 BLOCK_IDS = 65_536
 MANIFEST = "manifest"
 #: Words whose ids a task remembers; beyond it the memory starts afresh.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 500_000
+#: How byte-level tokenizers cut text into the pieces that they encode one by one.
+PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -61,43 +64,72 @@ def unpack(data: bytes, bits: int, count: int) -> np.ndarray:
     return out.reshape(-1).view("<u4")
 
 
+def byte_letters() -> dict[int, str]:
+    """The character by which a byte-level vocabulary writes each byte: itself if printable, else one from 256 on."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
 class Encoder:
     """Ids of whole texts, as the tokenizer itself gives them, as uint32 bytes.
 
     Byte-level tokenizers cut a text before every single space that precedes
     a word, so the ids of a text are those of its words in turn, and each
-    distinct word needs encoding once. Texts with any other white space next
-    to a space are encoded whole.
+    distinct word needs encoding once, by the tokenizer's model. Texts with
+    any other white space next to a space are encoded whole, and so are all
+    texts if the tokenizer is of another kind.
     """
 
     def __init__(self, definition: str):
+        import regex
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
+        kind = json.loads(definition)
+        cut = kind["pre_tokenizer"] or {}
+        self.by_word = not kind["normalizer"] and cut.get("type") == "ByteLevel" and cut.get("use_regex") and not cut["add_prefix_space"]
+        self.cut, self.letters = regex.compile(PIECES).findall, byte_letters()
         self.known: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _word(self, word: str) -> bytes:
+        found = []
+        for piece in self.cut(word):
+            ids = self.pieces.get(piece)
+            if ids is None:
+                written = piece.encode("utf-8").decode("latin-1").translate(self.letters)
+                ids = self.pieces[piece] = array("I", [t.id for t in self.model.tokenize(written)]).tobytes()
+            found.append(ids)
+        return b"".join(found)
 
     def encode(self, text: str) -> bytes:
+        if not self.by_word:
+            return self._whole(text)
         first, *words = text.split(" ")
+        if words and first[-1:].isspace():
+            return self._whole(text)
         known = self.known
         try:
             rest = b"".join(map(known.__getitem__, words))
         except KeyError:
             new = [w for w in set(words) if w not in known]
             if any(not w or w[0].isspace() or w[-1].isspace() for w in new):
-                return self._whole([text])[0]
+                return self._whole(text)
             if len(known) + len(new) > KNOWN_WORDS:
                 known.clear()
-                new = list(set(words))
-            known.update(zip(new, self._whole([" " + w for w in new])))
+                self.pieces.clear()
+                new = set(words)
+            for word in new:
+                known[word] = self._word(" " + word)
             rest = b"".join(map(known.__getitem__, words))
-        if words and first[-1:].isspace():
-            return self._whole([text])[0]
-        return (self._whole([first])[0] if first else b"") + rest
+        return self._word(first) + rest
 
 
 class _Writer:
@@ -220,7 +252,7 @@ def write_token_files(
     cuts = order_slices(docs, "doc_id", docs_per_file)
     (
         docs.select(cuts_at_or_below(F.col("doc_id"), cuts).alias("slice"), F.col("doc_id").cast("bigint"), "text")
-        .repartition("slice")
+        .repartitionById(len(cuts) + 1, "slice")
         .sortWithinPartitions("slice", "doc_id", "text")
         .mapInArrow(write, "slice int, docs bigint, ids bigint")
         .write.parquet(f"{path}/{MANIFEST}")
@@ -259,6 +291,6 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     before = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     return (
         files.select("slice", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("base"))
-        .repartition("slice")
+        .repartition(max(1, files.count()), "slice")
         .mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
     )
