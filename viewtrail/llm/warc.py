@@ -287,8 +287,9 @@ def resolved(captures: DataFrame) -> DataFrame:
     stored = captures.filter("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to")).agg(
         F.max("payload_bytes").alias("their_bytes"), F.max("payload_digest").alias("their_digest")
     )
-    return (
-        captures.join(stored, "refers_to", "left")
+    revisits = (
+        captures.filter("refers_to IS NOT NULL").join(stored, "refers_to", "left")
         .withColumns({"payload_bytes": F.coalesce("payload_bytes", "their_bytes"), "payload_digest": F.coalesce("payload_digest", "their_digest")})
         .select(captures.columns)
     )
+    return captures.filter("refers_to IS NULL").union(revisits)
