@@ -85,8 +85,9 @@ def test_page_rank_matches_dense_power_iteration(spark, accesses):
         assert abs(got[page] - score[i]) <= 1e-4 * score[i]
 
 
-def test_next_page_model_beats_the_most_frequent_page(accesses):
-    steps = act.transitions(accesses).cache()
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
+def test_next_page_model_beats_the_most_frequent_page(spark, data_dir, size):
+    steps = act.transitions(plans.accesses(spark, os.path.join(data_dir, size))).cache()
     held = {r.viewer: (r.step, r.from_page, r.to_page) for r in steps.groupBy("viewer").agg(
         F.max(F.struct("step", "from_page", "to_page")).alias("m")).select("viewer", "m.*").collect()}
     training = Counter(r.to_page for r in steps.collect() if held[r.viewer][0] != r.step)

@@ -7,6 +7,7 @@ import gzip
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from viewtrail.operators import records as rec
@@ -47,6 +48,23 @@ def test_read_logs_line_endings_gzip_and_hidden_files(spark, scratch):
     assert textlogs.read_logs(spark, [f"{scratch}/*.gz"]).count() == 2
 
 
+def test_read_logs_reads_folders_of_folders(spark, scratch):
+    # Made-up lines: dated folders, hosts below them, hidden files and folders at each level.
+    for path in ("01/h1/a.log", "01/h2/b.log.gz", "02/h1/c.log", "02/d.log"):
+        os.makedirs(os.path.dirname(f"{scratch}/logs/{path}"), exist_ok=True)
+        _write(f"{scratch}/logs/{path}", f"{path} 1\n{path} 2".encode(), gz=path.endswith("gz"))
+    for path in ("_x", "01/.y", "01/_hidden/z.log", "02/h1/_z"):
+        os.makedirs(os.path.dirname(f"{scratch}/logs/{path}"), exist_ok=True)
+        _write(f"{scratch}/logs/{path}", b"hidden")
+    files = lambda paths: sorted({r.value.split()[0] for r in textlogs.read_logs(spark, paths).collect()})
+    assert files(f"{scratch}/logs") == files(f"{scratch}/logs/*") == ["01/h1/a.log", "01/h2/b.log.gz", "02/d.log", "02/h1/c.log"]
+    assert files(f"{scratch}/logs/01/*") == ["01/h1/a.log", "01/h2/b.log.gz"]
+    assert files(f"{scratch}/logs/*/h1") == ["01/h1/a.log", "02/h1/c.log"]
+    assert textlogs.read_logs(spark, f"{scratch}/logs").count() == 8
+    with pytest.raises(AnalysisException):
+        textlogs.read_logs(spark, f"{scratch}/logs/nomatch*").collect()
+
+
 def test_read_logs_missing_path_is_an_error(spark, scratch):
     with pytest.raises(Exception):
         textlogs.read_logs(spark, f"{scratch}/missing.log").collect()
@@ -151,6 +169,9 @@ def test_checked_document_reader(spark, scratch):
         '{"viewer": "7", "date": "2012-08-01 10:00:00", "page": "/c", "query": ""}',
         '{"viewer": 4294967301, "date": "2012-08-01 10:00:00", "page": "/d", "query": ""}',
         "not a document",
+        '[{"viewer": 8, "date": "2012-08-01 10:00:00"}, {"viewer": 9}]',
+        '{"viewer": 9, "date": "2012-08-01 10:00:00"} and more',
+        "",
     ]
     os.makedirs(f"{scratch}/json")
     with open(f"{scratch}/json/part-0.json", "w", encoding="utf-8") as fh:
@@ -158,7 +179,7 @@ def test_checked_document_reader(spark, scratch):
     good, rejected = sinks.read_documents_checked(spark, f"{scratch}/json")
     assert sorted(good.collect()) == [(5, "2012-08-01 10:00:00", "/a", "q"), (6, "2012-08-01 10:00:00", "/b", None)]
     assert dict(good.dtypes)["viewer"] == "int"
-    assert rejected.count() == 3
+    assert sorted(r.value for r in rejected.collect()) == sorted(lines[2:])
     assert good.filter(F.col("query").isNull()).count() == 1
 
 
@@ -193,19 +214,31 @@ def test_last_access_job_from_files(spark, scratch):
     assert sinks.read_committed_documents(spark, published).count() == 6
 
 
-def test_every_access_job_keeps_each_viewer_in_one_file(spark, scratch):
+def test_database_options_reach_the_writer_and_publishing_there_is_refused(spark, scratch, monkeypatch):
+    from viewtrail import __main__ as command
+    from viewtrail.plans import jobs
+
+    _write_log_files(f"{scratch}/logs/2012/08")
+    seen = []
+    monkeypatch.setattr(sinks, "write_documents", lambda df, *how, **options: seen.append((how, options, df.count())))
+    jobs.run_last_access_job(spark, f"{scratch}/logs", "games.last", fmt="mongodb", **{"connection.uri": "mongodb://db.example"})
+    command.main(["last-access", f"{scratch}/logs", "games.last", "--format", "mongodb", "--option", "connection.uri=mongodb://db.example"])
+    assert seen[:1] * 2 and seen[0][0][:2] == ("games.last", "mongodb")
+    assert seen[0][1] == {"connection.uri": "mongodb://db.example"}
+    with pytest.raises(ValueError):
+        jobs.run_last_access_job(spark, f"{scratch}/logs", "games.last", fmt="mongodb", mode="publish")
+
+
+def test_every_access_job_keeps_each_viewer_together(spark, scratch):
     from viewtrail.plans.jobs import run_every_access_job
 
     _write_log_files(f"{scratch}/logs")
     target = f"{scratch}/every"
     run_every_access_job(spark, f"{scratch}/logs", target)
-    owners = {}
-    for part in glob.glob(f"{target}/part-*"):
-        for row in spark.read.schema(sinks.DOCUMENT_SCHEMA).json(part).collect():
-            owners.setdefault(row.viewer, set()).add(part)
-    assert sorted(owners) == [1, 2, 3]
-    assert all(len(files) == 1 for files in owners.values())
-    assert sinks.read_documents(spark, target).count() == 13
+    rows = []
+    for part in sorted(glob.glob(f"{target}/part-*")):
+        rows += [row.viewer for row in spark.read.schema(sinks.DOCUMENT_SCHEMA).json(part).collect()]
+    assert rows == sorted(rows) and set(rows) == {1, 2, 3} and len(rows) == 13
 
 
 def test_collection_target_needs_no_path(spark):
@@ -235,18 +268,6 @@ def test_collection_replaced_by_trim_and_merge(spark, scratch):
     assert kept == [(1, "2012-08-04 10:00:00"), (2, "2012-08-09 10:00:00")]
 
 
-def test_spread_only_when_the_scan_has_too_few_splits(spark):
-    from viewtrail.sources.tables import spread
-
-    slots = spark.sparkContext.defaultParallelism
-    many = spark.range(0, 1000, numPartitions=slots + 2).withColumn("value", F.col("id").cast("string"))
-    assert spread(many, "value") is many
-    few = spark.range(0, 1000, numPartitions=1).withColumn("value", F.col("id").cast("string"))
-    spread_out = spread(few, "value")
-    assert spread_out.rdd.getNumPartitions() == slots
-    assert spread_out.count() == 1000
-
-
 def test_command_line_runs_the_flagship_job(spark, scratch):
     from viewtrail.__main__ import main
 

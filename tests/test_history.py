@@ -142,7 +142,7 @@ def test_flagship_plan_shape(spark, small_tables):
     assert "landed_at" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
-def test_cluster_by_viewer_keeps_viewers_whole_and_cuts_hot_ones(spark):
+def test_large_viewers_are_spread_over_neighbouring_partitions_in_order(spark):
     from viewtrail.operators.layout import cluster_by_viewer
 
     # Made-up rows: viewer 7 holds a third of them.
@@ -152,15 +152,12 @@ def test_cluster_by_viewer_keeps_viewers_whole_and_cuts_hot_ones(spark):
     before = spark.conf.get(key)
     spark.conf.set(key, "false")
     try:
-        out = cluster_by_viewer(df, ["page", "t"], max_rows=400).withColumn("_part", F.spark_partition_id())
-        parts = {}
-        for r in out.collect():
-            parts.setdefault(r.viewer, set()).add(r._part)
+        out = cluster_by_viewer(df, ["page", F.col("t").desc()]).withColumn("_part", F.spark_partition_id()).collect()
     finally:
         spark.conf.set(key, before)
-    assert out.count() == 3000
-    assert all(len(p) == 1 for v, p in parts.items() if v != 7)
-    assert len(parts[7]) > 1
+    assert len({r._part for r in out if r.viewer == 7}) > 1
+    keys = [(r._part, r.viewer, r.page, -r.t) for r in out]  # collected in partition order
+    assert keys == sorted(keys) and [k[1:] for k in keys] == sorted(k[1:] for k in keys) and len(out) == 3000
 
 
 def test_whole_history_with_a_viewer_holding_a_third_of_lines(spark, data_dir):

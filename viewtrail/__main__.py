@@ -27,9 +27,14 @@ def main(argv: list[str] | None = None) -> int:
         "--mode", default="append", choices=["append", "overwrite", "publish"],
         help="append (default), overwrite, or publish as an all-or-nothing run",
     )
+    job.add_argument(
+        "--option", action="append", default=[], metavar="KEY=VALUE",
+        help="an option of the writer, such as connection.uri=...; may be repeated",
+    )
     args = parser.parse_args(argv)
+    options = dict(option.split("=", 1) for option in args.option)
     spark = SparkSession.builder.appName("viewtrail-last-access").getOrCreate()
-    run_last_access_job(spark, args.input, args.target, args.n, args.format, args.mode)
+    run_last_access_job(spark, args.input, args.target, args.n, args.format, args.mode, **options)
     return 0
 
 

@@ -96,9 +96,9 @@ def last_accesses(records: DataFrame, n: int = 3) -> DataFrame:
 def accesses_by_viewer(records: DataFrame) -> DataFrame:
     """Every access as a document, laid out so each viewer's documents lie together.
 
-    Each viewer's documents go to one partition, so to one written file
-    (see :func:`viewtrail.operators.layout.cluster_by_viewer`); only a viewer
-    too large for one task is cut into several consecutive pieces.
+    Documents are in order of viewer over all written files; a large viewer
+    spans neighbouring ones
+    (see :func:`viewtrail.operators.layout.cluster_by_viewer`).
     """
     return cluster_by_viewer(records.select(*DOCUMENT_FIELDS), DOCUMENT_FIELDS)
 

@@ -7,11 +7,10 @@ step is a join or an aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def page_transition_rank(
     edges: DataFrame,
     damping: float = 0.85,
@@ -29,7 +28,8 @@ def page_transition_rank(
     ``check_every`` steps the largest relative change is read; iteration
     stops once it is below ``tolerance``. The error left after a step whose
     relative change is t is about t * d / (1 - d), so the default 1e-7 keeps
-    every score within about 1e-6 of its fixed point.
+    every score within about 1e-6 of its fixed point. Scores that have not
+    settled after ``max_iterations`` steps raise an error.
     """
     spark = edges.sparkSession
     weights = edges.groupBy("from_page", "to_page").agg(F.sum("transitions").alias("w"))
@@ -82,51 +82,68 @@ def page_transition_rank(
                 F.max(F.abs(F.col("score") - F.col("_old")) / F.col("score"))
             ).first()[0]
             if change is not None and change < tolerance:
-                break
-    return scores.select("page", "score")
+                return scores.select("page", "score")
+    raise RuntimeError(f"page scores still change by more than {tolerance} after {max_iterations} steps")
+
+
+#: How many transitions the overall popularity of pages counts for; the last stands for "nothing else counts".
+PRIORS = (0.0, 3.0, 10.0, 30.0, 100.0, 300.0, 1e9)
 
 
 def next_page_model(steps: DataFrame) -> DataFrame:
     """Predict each viewer's next page from the page they are on.
 
     ``steps`` holds every transition (viewer, from_page, to_page, step). Each
-    viewer's last transition is held out; the model learns from all other
-    transitions, for each from_page the to_page seen most often after it
-    (ties to the smaller page), falling back to the most frequent to_page
-    overall for a page never seen in training. One row per viewer with a
-    held-out transition: viewer, from_page, predicted_page.
-
-    Counts are aggregates: the held-out transitions are subtracted from the
-    per-pair counts, so no join of the transitions themselves is needed.
+    viewer's last transition is held out; the model learns from all others.
+    It predicts the to_page with the highest n(from, to) + prior * share(to),
+    where share is the page's part of all transitions, so pages seen rarely
+    lean on what is popular everywhere. The prior is the one of ``PRIORS``
+    that predicts the last training transition of most viewers right when
+    each is left out in turn, the larger one on a tie. So every viewer counts
+    once, and a monitoring account cannot decide for all. A prior that is
+    right for no more viewers than chance explains (one standard error above
+    always predicting the most frequent page) is not trusted: then the most
+    frequent page is predicted. Leaving out one transition lowers only its
+    own page's score, by 1 + prior / total, so the two best pages after each
+    page are enough to know. One row per viewer with a held-out transition:
+    viewer, from_page, predicted_page.
     """
-    last = steps.groupBy("viewer").agg(
-        F.max(F.struct("step", "from_page", "to_page")).alias("_last")
-    )
-    held_out = last.select("viewer", F.col("_last.from_page").alias("from_page"), F.col("_last.to_page").alias("to_page"))
-    all_pairs = steps.groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("_all"))
-    held_pairs = held_out.groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("_held"))
-    training = (
-        all_pairs.join(held_pairs, ["from_page", "to_page"], "left")
-        .select(
-            "from_page",
-            "to_page",
-            (F.col("_all") - F.coalesce(F.col("_held"), F.lit(0))).alias("n"),
-        )
-        .filter(F.col("n") > 0)
-    )
-    best_next = training.groupBy("from_page").agg(
-        F.min(F.struct((-F.col("n")).alias("neg"), F.col("to_page"))).alias("_b")
-    ).select("from_page", F.col("_b.to_page").alias("_model_page"))
-    overall = (
-        training.groupBy("to_page")
-        .agg(F.sum("n").alias("n"))
-        .select(F.min(F.struct((-F.col("n")).alias("neg"), F.col("to_page"))).alias("_b"))
-        .select(F.col("_b.to_page"))
-        .scalar()
+    newest = Window.partitionBy("viewer").orderBy(F.col("step").desc())
+    last_two = steps.withColumn("back", F.row_number().over(newest)).filter("back <= 2").checkpoint()
+    held_out = last_two.filter("back = 1").select("viewer", "from_page", "to_page")
+    asked = last_two.filter("back = 2").groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("viewers"))
+    pairs = steps.select("from_page", "to_page", F.lit(1).alias("n")).union(held_out.select("from_page", "to_page", F.lit(-1)))
+    training = pairs.groupBy("from_page", "to_page").agg(F.sum("n").alias("n")).filter("n > 0").checkpoint()
+    overall = training.groupBy("to_page").agg(F.sum("n").alias("m"))
+    top = overall.orderBy(F.col("m").desc(), "to_page").limit(2).collect()
+    if not top:
+        return held_out.select("viewer", "from_page", F.lit(None).cast("string").alias("predicted_page"))
+    total = training.agg(F.sum("n")).first()[0]
+
+    popular = F.explode(F.array(*[F.lit(r["to_page"]) for r in top]))
+    seen = training.union(training.select("from_page").distinct().select("from_page", popular, F.lit(0)))
+    scored = (
+        seen.groupBy("from_page", "to_page").agg(F.sum("n").alias("n"))
+        .join(overall, "to_page")
+        .withColumn("prior", F.explode(F.array(*map(F.lit, PRIORS))))
+        .withColumn("score", F.col("n") + F.col("prior") * F.col("m") / total)
     )
-    predicted = held_out.join(best_next, "from_page", "left")
-    return predicted.select(
-        "viewer",
-        "from_page",
-        F.coalesce(F.col("_model_page"), overall).alias("predicted_page"),
+    order = Window.partitionBy("prior", "from_page").orderBy(F.col("score").desc(), "to_page")
+    best_two = scored.withColumn("place", F.row_number().over(order)).filter("place <= 2")
+    ranked = best_two.groupBy("prior", "from_page").agg(
+        F.min_by(F.struct("to_page", "score"), "place").alias("best"),
+        F.max(F.when(F.col("place") == 2, F.col("score"))).alias("second"),
+    ).checkpoint()
+    stays = F.col("best.score") - 1 - F.col("prior") / total > F.coalesce("second", F.lit(-1.0))
+    right = {
+        r["prior"]: r["right"] or 0
+        for r in ranked.withColumn("to_page", F.col("best.to_page")).join(asked, ["from_page", "to_page"], "left")
+        .groupBy("prior").agg(F.sum(F.when(stays, F.col("viewers"))).alias("right")).collect()
+    }
+    prior, popular_only = max(right, key=lambda p: (right[p], p)), max(right)
+    if right[prior] <= right[popular_only] + right[popular_only] ** 0.5:
+        prior = popular_only
+    chosen = ranked.filter(F.col("prior") == prior).select("from_page", F.col("best.to_page").alias("_next"))
+    return held_out.join(chosen, "from_page", "left").select(
+        "viewer", "from_page", F.coalesce("_next", F.lit(top[0]["to_page"])).alias("predicted_page")
     )

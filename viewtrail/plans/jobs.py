@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from viewtrail.functions import clock
 from viewtrail.operators import history as hist
-from viewtrail.operators.records import parse_records, to_documents
+from viewtrail.operators.records import parse_records
 from viewtrail.sinks import documents as sinks
 from viewtrail.sources import textlogs
 from viewtrail.sources.tables import access_tsv, applog_lines, fresh_output_path
@@ -37,8 +37,7 @@ def lines_from(spark: SparkSession, source: DataFrame | str | Iterable[str]) ->
 
 def last_access_documents(lines: DataFrame, n: int = 3) -> DataFrame:
     """Each identified viewer's ``n`` newest accesses, laid out for lookups."""
-    unbounded = n == -1 or n > hist.GROUP_LIMIT_MAX
-    return sinks.lookup_layout(hist.last_accesses(_usable(lines), n), split_large_viewers=unbounded)
+    return sinks.lookup_layout(hist.last_accesses(_usable(lines), n))
 
 
 def run_last_access_job(
@@ -48,6 +47,7 @@ def run_last_access_job(
     n: int = 3,
     fmt: str = "json",
     mode: str = "append",
+    **options,
 ) -> str | None:
     """Log files in, each identified viewer's last ``n`` accesses out as documents.
 
@@ -59,12 +59,16 @@ def run_last_access_job(
     folder under ``target`` and then publishes it with a commit marker, so
     a stopped run is never visible and a rerun leaves exactly one run's
     documents (see :func:`viewtrail.sinks.documents.publish_run`). Returns
-    the published run folder in "publish" mode.
+    the published run folder in "publish" mode. Further ``options`` go to the
+    writer, such as the connection of a database; "publish" needs a folder,
+    so it cannot be combined with a database.
     """
+    if mode == "publish" and fmt == sinks.MONGODB:
+        raise ValueError("mode 'publish' writes folders of files; use 'append' or 'overwrite' for a database")
     docs = last_access_documents(lines_from(spark, source), n)
     if mode == "publish":
-        return sinks.publish_run(spark, docs, target, fmt)
-    sinks.write_documents(docs, target, fmt, mode)
+        return sinks.publish_run(spark, docs, target, fmt, **options)
+    sinks.write_documents(docs, target, fmt, mode, **options)
     return None
 
 
@@ -109,8 +113,7 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 def run_lookup_table_job(spark: SparkSession, source, out_dir: str, n: int = 3) -> None:
     """Write each viewer's last ``n`` documents as a lookup-ordered Parquet table."""
     docs = hist.last_accesses(_usable(lines_from(spark, source)), n)
-    unbounded = n == -1 or n > hist.GROUP_LIMIT_MAX
-    sinks.write_lookup_table(docs, out_dir, split_large_viewers=unbounded)
+    sinks.write_lookup_table(docs, out_dir)
 
 
 # Jobs on the tables of a folder, returning what they wrote.
@@ -170,8 +173,13 @@ def write_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_tsv_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archived export lines with nine fields, as typed records with their origin."""
-    recs = textlogs.read_tsv_archive(access_tsv(spark, tables_dir))
+    """Archived export lines with nine fields, as typed records with their origin.
+
+    Other lines are set aside in a table of their own, with file and offset.
+    """
+    lines = access_tsv(spark, tables_dir)
+    textlogs.tsv_rejects(lines).write.parquet(fresh_output_path(spark, "tsv_rejects"))
+    recs = textlogs.read_tsv_archive(lines)
     return recs.select(*textlogs.TSV_FIELDS, "viewer", "source_file", "byte_offset")
 
 
@@ -189,6 +197,3 @@ def tsv_archive_last_access(spark: SparkSession, tables_dir: str, n: int = 3) ->
     )
     return hist.last_accesses_ranked(timed, n)
 
-
-def to_documents_of(lines: DataFrame) -> DataFrame:
-    return to_documents(_usable(lines))

@@ -135,7 +135,7 @@ def hourly_accesses_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed lines and 'ok' lines per host and hour of access time."""
     recs = all_records(spark, tables_dir).filter(F.col("status") != "malformed")
     return (
-        recs.groupBy("host", F.date_trunc("hour", F.col("ts")).alias("hour"))
+        recs.groupBy("host", F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz").alias("hour"))
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.count(F.when(F.col("status") == "ok", F.lit(1))).alias("ok_lines"),

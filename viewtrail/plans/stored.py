@@ -9,7 +9,7 @@ from viewtrail.operators import stored as st
 from viewtrail.operators.records import to_documents
 from viewtrail.plans.lines import usable
 from viewtrail.sinks.documents import publish_run
-from viewtrail.sources.tables import access_docs
+from viewtrail.sources.tables import access_docs, fresh_output_path
 
 
 def access_docs_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,8 +21,10 @@ def access_docs_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def access_docs_trim(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
-    """The documents a repaired collection keeps: each viewer's ``n`` newest distinct ones."""
-    return st.trim(st.dedup(access_docs(spark, tables_dir)).drop("copies"), n)
+    """Repair the collection, then read it back: each viewer's ``n`` newest distinct documents."""
+    docs = access_docs(spark, tables_dir)
+    run = replace_with_trimmed(spark, docs, fresh_output_path(spark, "trimmed_docs"), n)
+    return spark.read.schema(st.trim(docs, n).schema).json(run)
 
 
 def access_docs_lookup(
@@ -53,8 +55,10 @@ def merged_documents(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFr
 
 
 def last_access_merge(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
-    """Stored documents merged with the new log's accesses, each viewer's ``n`` newest."""
-    return merged_documents(spark, tables_dir, n)
+    """Merge the log's accesses into the collection, then read it back: each viewer's ``n`` newest."""
+    stored, fresh = access_docs(spark, tables_dir), to_documents(usable(spark, tables_dir))
+    run = replace_with_merged(spark, stored, fresh, fresh_output_path(spark, "merged_docs"), n)
+    return spark.read.schema(st.merge(stored.select(*st.DOC_FIELDS), fresh, n).schema).json(run)
 
 
 def viewer_docs_changes(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
@@ -67,12 +71,12 @@ def viewer_docs_changes(spark: SparkSession, tables_dir: str, n: int = 3) -> Dat
 def replace_with_trimmed(spark: SparkSession, docs: DataFrame, target: str, n: int = 3) -> str:
     """Publish the repaired collection: each viewer's ``n`` newest distinct documents.
 
-    The kept documents become a new published run under ``target``; readers
+    The kept documents, with their doc_id and rank, become a new published run under ``target``; readers
     of the collection (:func:`viewtrail.sinks.documents.read_committed_documents`)
     see only them from then on, and the documents left out are gone from the
     collection without deleting any file the job did not write.
     """
-    kept = st.trim(st.dedup(docs).drop("copies"), n).select(*st.DOC_FIELDS)
+    kept = st.trim(st.dedup(docs).drop("copies"), n)
     return publish_run(spark, kept, target)
 
 
@@ -80,5 +84,5 @@ def replace_with_merged(
     spark: SparkSession, stored_docs: DataFrame, fresh_docs: DataFrame, target: str, n: int = 3
 ) -> str:
     """Publish the merge of new documents into a collection as its new content."""
-    merged = st.merge(stored_docs.select(*st.DOC_FIELDS), fresh_docs, n).select(*st.DOC_FIELDS)
+    merged = st.merge(stored_docs.select(*st.DOC_FIELDS), fresh_docs, n)
     return publish_run(spark, merged, target)

@@ -93,47 +93,37 @@ CORRUPT = "_corrupt_record"
 def read_documents_checked(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """JSON-lines documents read with the declared schema, and the lines set aside.
 
-    Returns (documents, rejected). A line is a document when it is a JSON
-    object whose viewer fits a 32-bit integer; a missing query reads as
-    NULL. Lines that are not objects, or whose fields do not fit the schema
-    (viewer as text, viewer out of range), go to ``rejected`` with their text.
+    Returns (documents, rejected). A line is a document when it is one JSON
+    object, with nothing after it, whose viewer fits a 32-bit integer; a
+    missing query reads as NULL. All other lines (arrays, plain text, viewer
+    as text or out of range) go to ``rejected`` as they are, in ``value``.
     No type is inferred, so viewer is never widened.
     """
     schema = T.StructType(DOCUMENT_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType())])
-    raw = (
-        spark.read.schema(schema)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .json(folder)
+    lines = spark.read.text(folder).withColumn(
+        "_doc", F.from_json("value", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
     )
-    fits = F.col(CORRUPT).isNull() & F.col("viewer").isNotNull()
-    good = raw.filter(fits).select("viewer", "date", "page", "query")
-    rejected = raw.filter(~fits).select(F.coalesce(F.col(CORRUPT), F.to_json(F.struct("viewer", "date", "page", "query"))).alias("value"))
-    return good, rejected
+    # As the only element of an array, an object can have nothing else beside it.
+    alone = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), "array<struct<viewer: string>>")
+    one_object = F.ltrim("value").startswith("{") & (F.size(alone) == 1)
+    fits = F.coalesce(one_object & F.col(f"_doc.{CORRUPT}").isNull() & F.col("_doc.viewer").isNotNull(), F.lit(False))
+    good = lines.filter(fits).select("_doc.viewer", "_doc.date", "_doc.page", "_doc.query")
+    return good, lines.filter(~fits).select("value")
 
 
-def lookup_layout(df: DataFrame, split_large_viewers: bool = False) -> DataFrame:
-    """Documents range-partitioned by viewer and sorted by viewer, page, date descending.
+def lookup_layout(df: DataFrame) -> DataFrame:
+    """Documents partitioned and sorted by viewer, page, date descending.
 
-    Each viewer's documents land in one partition, so in one written file,
-    and Parquet min/max statistics on viewer and page let a lookup skip
-    every other file and row group. With ``split_large_viewers`` (for
-    unbounded per-viewer output) a viewer too large for one task is cut into
-    several pieces (see :func:`viewtrail.operators.layout.cluster_by_viewer`);
-    every file stays sorted.
+    Parquet min/max statistics on viewer and page let a lookup skip every
+    other file and row group. A viewer may span neighbouring files
+    (:func:`viewtrail.operators.layout.cluster_by_viewer`).
     """
-    order = ["page", F.col("date").desc()]
-    if split_large_viewers:
-        return cluster_by_viewer(df, order)
-    return df.repartitionByRange("viewer").sortWithinPartitions("viewer", *order)
+    return cluster_by_viewer(df, ["page", F.col("date").desc()])
 
 
-def write_lookup_table(
-    df: DataFrame, path: str, mode: str = "overwrite", split_large_viewers: bool = False
-) -> None:
+def write_lookup_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store documents as Parquet laid out for lookups by viewer, then page, newest first."""
-    docs = df.select("viewer", "date", "page", "query")
-    lookup_layout(docs, split_large_viewers).write.mode(mode).parquet(path)
+    lookup_layout(df.select("viewer", "date", "page", "query")).write.mode(mode).parquet(path)
 
 
 def tsv_lines(records: DataFrame) -> DataFrame:
@@ -157,7 +147,7 @@ COMMIT_PREFIX = "_commit-"
 RUN_PREFIX = "run-"
 
 
-def publish_run(spark: SparkSession, df: DataFrame, target: str, fmt: str = "json") -> str:
+def publish_run(spark: SparkSession, df: DataFrame, target: str, fmt: str = "json", **options) -> str:
     """Write ``df`` as a new run under ``target`` and publish it; return the run folder.
 
     The rows go to a fresh ``run-{id}`` folder; only after that write has
@@ -168,7 +158,7 @@ def publish_run(spark: SparkSession, df: DataFrame, target: str, fmt: str = "jso
     """
     run_id = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
     run_path = f"{target.rstrip('/')}/{RUN_PREFIX}{run_id}"
-    df.write.format(fmt).mode("errorifexists").save(run_path)
+    df.write.format(fmt).options(**options).mode("errorifexists").save(run_path)
     marker, fs = filesystem_path(spark, f"{target.rstrip('/')}/{COMMIT_PREFIX}{run_id}")
     fs.create(marker, False).close()
     return run_path

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,37 +44,20 @@ def split_paths(paths: str | Iterable[str]) -> list[str]:
     return [p for p in (s.strip() for s in out) if p]
 
 
-_GLOB_CHARS = set("*?[{")
-
-
-def _last_segment_glob(paths: list[str]) -> tuple[str | None, str | None]:
-    """(folder, name pattern) when the paths are one glob in the last segment only."""
-    if len(paths) != 1:
-        return None, None
-    folder, _, name = paths[0].rstrip("/").rpartition("/")
-    if not folder or not (_GLOB_CHARS & set(name)) or (_GLOB_CHARS & set(folder)):
-        return None, None
-    return folder, name
-
-
 def read_logs(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
     """One row per line of every log file under ``paths``, as column ``value``.
 
-    Plain and gzip files are read alike (by extension); names starting with
-    '_' or '.' are skipped; lines end at LF, CR or CRLF, and the terminator
-    is removed. Text is decoded as UTF-8 with invalid bytes replaced by
-    U+FFFD. A path that does not exist raises an error. Each file is split
-    across tasks where its codec allows.
+    Paths may be files, folders or globs of either; folders are read with all
+    folders below them. Plain and gzip files are read alike (by extension);
+    files and folders whose names start with '_' or '.' are skipped; lines end
+    at LF, CR or CRLF, and the terminator is removed. Text is decoded as UTF-8
+    with invalid bytes replaced by U+FFFD. A path that does not exist, or a
+    glob that matches nothing, raises an error. Each file is split across
+    tasks where its codec allows.
     """
-    paths = split_paths(paths)
-    reader = spark.read.format("text")
-    folder, name_glob = _last_segment_glob(paths)
-    if folder is not None:
-        # One listing of the folder, filtered by file name, instead of one
-        # root path per matched file.
-        raw = reader.option("pathGlobFilter", name_glob).load(folder)
-    else:
-        raw = reader.load(paths)
+    # Spark skips hidden names below the paths it is given; a wildcard must not give it any.
+    shown = [re.sub(r"(?<=/)\*", "[^_.]*", re.sub(r"(?<=/)\?", "[^_.]", path)) for path in split_paths(paths)]
+    raw = spark.read.format("text").option("recursiveFileLookup", "true").load(shown)
     return raw.select(F.make_valid_utf8("value").alias("value"))
 
 
