@@ -38,7 +38,7 @@ NULL_ID = -(2**63)
 BLOCK_IDS = 65_536
 MANIFEST = "manifest"
 #: Words whose ids a task remembers; beyond it the memory starts afresh.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 300_000
 #: How byte-level tokenizers cut text into the pieces that they encode one by one.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
