@@ -93,6 +93,7 @@ class Encoder:
         cut = kind["pre_tokenizer"] or {}
         self.by_word = not kind["normalizer"] and cut.get("type") == "ByteLevel" and cut.get("use_regex") and not cut["add_prefix_space"]
         self.cut, self.letters = regex.compile(PIECES).findall, byte_letters()
+        self.space = self.letters[ord(" ")]
         self.known: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
@@ -102,13 +103,21 @@ class Encoder:
     def _word(self, word: str) -> bytes:
         found = []
         for piece in self.cut(word):
-            ids = self.pieces.get(piece)
+            # A space and letters are a word of their own, so both share one memory.
+            memory, key = (self.known, piece[1:]) if piece[0] == " " and piece[1:].isalpha() else (self.pieces, piece)
+            ids = memory.get(key)
             if ids is None:
-                written = piece.encode("utf-8").decode("latin-1").translate(self.letters)
-                ids = self.pieces[piece] = array("I", [t.id for t in self.model.tokenize(written)]).tobytes()
+                ids = memory[key] = self._piece(piece)
             found.append(ids)
         return b"".join(found)
 
+    def _piece(self, piece: str) -> bytes:
+        if piece.isascii() and piece.isprintable():  # every byte but the space is written as itself
+            written = piece.replace(" ", self.space)
+        else:
+            written = piece.encode("utf-8").decode("latin-1").translate(self.letters)
+        return array("I", [t.id for t in self.model.tokenize(written)]).tobytes()
+
     def encode(self, text: str) -> bytes:
         if not self.by_word:
             return self._whole(text)
@@ -119,15 +128,17 @@ class Encoder:
         try:
             rest = b"".join(map(known.__getitem__, words))
         except KeyError:
-            new = [w for w in set(words) if w not in known]
-            if any(not w or w[0].isspace() or w[-1].isspace() for w in new):
+            new = set(words).difference(known)
+            if "" in new or any(w[0].isspace() or w[-1].isspace() for w in new if not w.isalpha()):
                 return self._whole(text)
             if len(known) + len(new) > KNOWN_WORDS:
                 known.clear()
                 self.pieces.clear()
                 new = set(words)
-            for word in new:
-                known[word] = self._word(" " + word)
+            for word in new:  # plain letters are one piece, which `known` itself remembers
+                if word not in known:
+                    one_piece = word.isascii() and word.isalpha()
+                    known[word] = self._piece(" " + word) if one_piece else self._word(" " + word)
             rest = b"".join(map(known.__getitem__, words))
         return self._word(first) + rest
 
