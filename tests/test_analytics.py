@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from viewtrail.operators import activity as act
 from viewtrail.operators import navigation as nav
+from viewtrail.operators import visits
 from viewtrail.plans import activity as plans
 
 
@@ -107,3 +108,23 @@ def test_sessions_split_on_gaps(spark):
     df = df.withColumn("ts", F.timestamp_seconds("ts_seconds").cast("timestamp_ntz"))
     got = sorted((r.session, r.accesses) for r in act.viewer_sessions(df).collect())
     assert got == [(1, 2), (2, 2)]
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_return_model_beats_one_probability_for_all(spark, data_dir, size):
+    rows = plans.viewer_return_model(spark, os.path.join(data_dir, size)).collect()
+    came = np.array([r.returned for r in rows], float)
+    guess = np.array([r.return_probability for r in rows])
+    assert ((guess >= 0) & (guess <= 1)).all()
+    assert len(rows) < 1000 or ((guess - came) ** 2).mean() < ((came.mean() - came) ** 2).mean()
+
+
+def test_return_model_learns_from_the_time_before_the_cut_only(spark):
+    # Made-up accesses: viewer v comes every v days, up to day 60.
+    rows = [(v, d * 86_400) for v in range(1, 20) for d in range(0, 60, v)]
+    df = spark.createDataFrame(rows, "viewer int, ts_seconds long")
+    cut = 40 * 86_400
+    whole = {r.viewer: r.return_probability for r in visits.return_probabilities(df, cut).collect()}
+    past = visits.return_probabilities(df.filter(F.col("ts_seconds") < cut), cut).collect()
+    assert whole == pytest.approx({r.viewer: r.return_probability for r in past}, abs=1e-9)
+    assert not any(r.returned for r in past)

@@ -12,7 +12,6 @@ from viewtrail.functions.logline import (
     STATUS_OK,
     STATUSES,
     VIEWER_PATTERN,
-    line_parts,
     line_pieces,
     pieces_parse,
     line_status,
@@ -33,7 +32,6 @@ __all__ = [
     "access_time_of",
     "date_fields",
     "is_calendar_time",
-    "line_parts",
     "line_pieces",
     "pieces_parse",
     "line_status",

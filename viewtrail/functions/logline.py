@@ -4,8 +4,8 @@ A log line has the shape::
 
     HOST DATE CLIENT "METHOD PATH" STATUS SIZE "REFERER" "UA"OTHER
 
-Only HOST, DATE, METHOD, PATH, UA and OTHER are kept. The client, status,
-size and referer parts are skipped but must be present and non-empty.
+HOST, DATE, METHOD, PATH, UA and OTHER are kept, and STATUS SIZE on request. The
+client and referer parts are skipped; all parts must be present and non-empty.
 
 Everything here is a plain ``Column -> Column`` builder made of Spark's
 built-in, JVM-side expressions, so it stays inside whole-stage codegen.
@@ -26,14 +26,20 @@ from pyspark.sql import functions as F
 # and '$' also matches before one terminator that ends the line.
 LINE_PATTERN = (
     r"^(w[0-9]{3,4}) ([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}) "
-    r'(?>.+? ")(?>(.+?) )(?>(.+?)" )(?>.+? ")(?>.+?" ")(?>(.+?)")(.*)$'
+    r'(?>.+? ")(?>(.+?) )(?>(.+?)" )(?>(.+?) ")(?>.+?" ")(?>(.+?)")(.*)$'
 )
 
 # The viewer id: digits right after the first occurrence of this key that is
 # followed by a digit. A substring search over the whole path, case-sensitive.
 VIEWER_PATTERN = r"opensocial_viewer_id=([0-9]+)"
 
-# Names of the six captured parts, in capture order.
+# The owner of the page visited, found in the path like the viewer.
+OWNER_PATTERN = r"opensocial_owner_id=([0-9]+)"
+
+# Status and size of a response, where both are numbers.
+RESPONSE_PATTERN = r"^([0-9]{3}) ([0-9]{1,12})$"
+
+# Names of the six parts always kept, in the order of the line.
 LINE_FIELDS = ("host", "date", "method", "path", "ua", "other")
 
 # Status names of classified lines, in the order the checks apply.
@@ -55,18 +61,16 @@ STATUSES = (
 _SEP = "\n"
 
 
-def line_pieces(value: Column) -> Column:
+def line_pieces(value: Column, response: bool = False) -> Column:
     """The line rewritten to its six captures joined by newlines, then split.
 
     The pattern is evaluated once: a single ``regexp_replace`` rewrites a
     matching line to its captures followed by newlines, and ``split`` takes
-    them apart. Use :func:`pieces_parse` to tell whether the line matched and
-    :func:`line_parts` to get the captures.
+    them apart. Use :func:`pieces_parse` to tell whether the line matched.
+    With ``response``, the status and size text follows as a seventh part.
     """
-    return F.split(
-        F.regexp_replace(value, F.lit(LINE_PATTERN), F.lit("$1\n$2\n$3\n$4\n$5\n$6\n")),
-        _SEP,
-    )
+    kept = "$1\n$2\n$3\n$4\n$6\n$7\n" + ("$5\n" if response else "")
+    return F.split(F.regexp_replace(value, F.lit(LINE_PATTERN), F.lit(kept)), _SEP)
 
 
 def pieces_parse(value: Column, pieces: Column) -> Column:
@@ -83,17 +87,16 @@ def pieces_parse(value: Column, pieces: Column) -> Column:
     return F.coalesce(value.isNotNull() & ~inner_newline & (F.size(pieces) >= 7), F.lit(False))
 
 
-def line_parts(value: Column) -> Column:
-    """The six captured parts of a line as an array, or NULL if it does not parse."""
-    pieces = line_pieces(value)
-    return F.when(pieces_parse(value, pieces), F.slice(pieces, 1, 6))
-
-
 def viewer_digits(path: Column) -> Column:
     """Digits after the first viewer key followed by a digit; '' when there is none."""
     return F.regexp_extract(path, VIEWER_PATTERN, 1)
 
 
+def owner_of(path: Column) -> Column:
+    """The page owner's id as a 32-bit integer: 0 when the path names none, NULL past 2147483647."""
+    return viewer_of(viewer_id_of(F.regexp_extract(path, OWNER_PATTERN, 1)))
+
+
 def viewer_id_of(digits: Column) -> Column:
     """Viewer id text as written in the path, or '0' when the path names none."""
     return F.when(digits == "", F.lit("0")).otherwise(digits)

@@ -167,10 +167,9 @@ def viewer_sessions(acc: DataFrame, gap_minutes: int = 30) -> DataFrame:
     than a gap apart, so a session can only start at a bucket's earliest
     access, and it does when the viewer's previous non-empty bucket ended
     more than a gap earlier. The accesses are aggregated once per (viewer,
-    bucket, page); windows over that aggregate find each bucket's start, the
-    previous bucket's end and the running session number. A viewer has at
-    most (time span / gap) buckets, times its distinct pages, of such rows,
-    however many accesses it makes, so no task ever holds a viewer's rows.
+    bucket, page) and those rows once more per (viewer, bucket); sessions are
+    numbered on the latter, of which a viewer has at most (time span / gap)
+    however many accesses and pages it has, and joined back to the pages.
     """
     gap = gap_minutes * 60
     rows = acc.select("viewer", "page", "ts", "ts_seconds").withColumn(
@@ -183,20 +182,12 @@ def viewer_sessions(acc: DataFrame, gap_minutes: int = 30) -> DataFrame:
         F.max("ts").alias("_end"),
         F.count(F.lit(1)).alias("_n"),
     )
-    by_bucket = Window.partitionBy("viewer").orderBy("_bucket")
-    earlier_end = F.max("_hi").over(by_bucket.rangeBetween(Window.unboundedPreceding, -1))
-    bucket_start = F.min("_lo").over(by_bucket.rangeBetween(0, 0))
-    first_of_bucket = F.row_number().over(Window.partitionBy("viewer", "_bucket").orderBy("page")) == 1
-    opens = F.when(
-        first_of_bucket & (earlier_end.isNull() | (bucket_start - earlier_end > gap)), 1
-    ).otherwise(0)
-    running = Window.partitionBy("viewer").orderBy("_bucket", "page").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    numbered = per_page.withColumn("_opens", opens).withColumn(
-        "session", F.sum("_opens").over(running).cast("int")
-    )
-    return numbered.groupBy("viewer", "session").agg(
+    buckets = per_page.groupBy("viewer", "_bucket").agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
+    in_time = Window.partitionBy("viewer").orderBy("_bucket")
+    pause = F.col("_lo") - F.lag("_hi").over(in_time)
+    opened = buckets.withColumn("_opens", F.when(pause <= gap, 0).otherwise(1))
+    numbered = opened.select("viewer", "_bucket", F.sum("_opens").over(in_time).cast("int").alias("session"))
+    return per_page.join(numbered, ["viewer", "_bucket"]).groupBy("viewer", "session").agg(
         F.min("_start").alias("start_ts"),
         F.max("_end").alias("end_ts"),
         F.sum("_n").alias("accesses"),
@@ -225,15 +216,15 @@ def approx_distinct_viewers_per_page(acc: DataFrame) -> DataFrame:
     )
 
 
-def _misra_gries(col: str, counters: int, phi: float, eps: float):
+def _misra_gries(col: str, counters: int):
     """Per-partition frequent items: a Misra-Gries summary of ``counters`` counters.
 
     Batches are counted with Arrow and merged into the summary; when it holds
     more than ``counters`` items, the (counters+1)-th largest count is
     subtracted from all and non-positive ones are dropped. Estimates then
     undercount by at most n/(counters+1) for a partition of n rows. Emits the
-    items whose estimate reaches (phi - eps) * n (with ``rows`` 0), and one
-    row with a NULL item whose ``rows`` is the partition's row count.
+    items with their estimates as ``rows``, and one row with a NULL item
+    whose ``rows`` is the partition's row count.
     """
 
     def scan(batches):
@@ -248,12 +239,10 @@ def _misra_gries(col: str, counters: int, phi: float, eps: float):
             if len(summary) > counters:
                 cut = sorted(summary.values(), reverse=True)[counters]
                 summary = {k: v - cut for k, v in summary.items() if v > cut}
-        floor = (phi - eps) * n
-        items = [k for k, v in summary.items() if v >= floor and v > 0]
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array([*items, None], type=pa.string()),
-                pa.array([0] * len(items) + [n], type=pa.int64()),
+                pa.array([*summary, None], type=pa.string()),
+                pa.array([*summary.values(), n], type=pa.int64()),
             ],
             names=["item", "rows"],
         )
@@ -266,22 +255,22 @@ def approx_top_pages(acc: DataFrame, phi: float = 0.01, eps: float = 0.001) -> D
 
     Each task keeps a Misra-Gries summary of ceil(1/eps) counters over its
     pages, so task memory is bounded whatever the number of distinct pages.
-    A page with ``phi`` of all rows has at least ``phi`` of some task's rows,
-    so it is among that task's candidates. Candidates (at most about
-    1/(phi - eps) per task, a size bound that does not grow with the data)
-    are broadcast and counted exactly in a second pass; the reported counts
-    are exact, and exactly the pages reaching ``phi * N`` are reported.
+    Summed over all tasks, the estimates fall short by less than ``eps`` of
+    all rows, so a page with ``phi`` of them keeps at least ``phi - eps``.
+    At most 1/(phi - eps) pages do, however many tasks there are; they are
+    broadcast and counted exactly in a second pass. The reported counts are
+    exact, and exactly the pages reaching ``phi * N`` are reported.
     """
     counters = math.ceil(1.0 / eps)
     schema = T.StructType(
         [T.StructField("item", T.StringType()), T.StructField("rows", T.LongType())]
     )
     pages = acc.select("page")
-    # The summaries are tiny (bounded by tasks / (phi - eps) rows); keeping
-    # them once means the accesses are read twice in all: summaries, counts.
-    candidates = pages.mapInArrow(_misra_gries("page", counters, phi, eps), schema).checkpoint()
-    wanted = candidates.filter(F.col("item").isNotNull()).select(F.col("item").alias("page")).distinct()
-    total = candidates.select(F.sum("rows")).first()[0] or 0
+    # Keeping the small summaries means that the accesses are read twice in all: summaries, counts.
+    summaries = pages.mapInArrow(_misra_gries("page", counters), schema).checkpoint()
+    total = summaries.filter(F.col("item").isNull()).select(F.sum("rows")).first()[0] or 0
+    estimates = summaries.filter(F.col("item").isNotNull()).groupBy(F.col("item").alias("page")).agg(F.sum("rows").alias("_n"))
+    wanted = estimates.filter(F.col("_n") >= (phi - eps) * total).select("page")
     exact = (
         pages.join(F.broadcast(wanted), "page", "left_semi")
         .groupBy("page")

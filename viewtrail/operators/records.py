@@ -37,8 +37,8 @@ def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(n) for n in names]
 
 
-def _split_line(df: DataFrame, col: str, keep: Sequence[str]) -> DataFrame:
-    """Keep columns plus ``_parts``, the six captures or NULL.
+def _split_line(df: DataFrame, col: str, keep: Sequence[str], response: bool = False) -> DataFrame:
+    """Keep columns plus ``_parts``, the six parts of the line (seven with ``response``) or NULL.
 
     The split line comes out of a one-element ``explode``. Catalyst cannot
     push a filter through a generator or inline the generated column twice,
@@ -49,11 +49,11 @@ def _split_line(df: DataFrame, col: str, keep: Sequence[str]) -> DataFrame:
     split = df.select(
         *_cols(keep),
         line.alias("_line_in"),
-        F.explode(F.array(logline.line_pieces(line))).alias("_pieces"),
+        F.explode(F.array(logline.line_pieces(line, response))).alias("_pieces"),
     )
     parsed = logline.pieces_parse(F.col("_line_in"), F.col("_pieces"))
     return split.select(
-        *_cols(keep), F.when(parsed, F.slice(F.col("_pieces"), 1, 6)).alias("_parts")
+        *_cols(keep), F.when(parsed, F.slice(F.col("_pieces"), 1, 7 if response else 6)).alias("_parts")
     )
 
 
@@ -66,6 +66,14 @@ def parse_logs(df: DataFrame, col: str = "value", keep: Sequence[str] = ()) -> D
     )
 
 
+def with_responses(df: DataFrame, col: str = "value", keep: Sequence[str] = ()) -> DataFrame:
+    """Every line's ``date``, ``page`` and ``response`` (status and size as logged); NULL if it does not parse."""
+    parts = F.col("_parts")
+    return _split_line(df, col, keep, response=True).select(
+        *_cols(keep), parts[1].alias("date"), logline.page_of(parts[3]).alias("page"), parts[6].alias("response")
+    )
+
+
 def with_viewer(df: DataFrame, col: str = "path") -> DataFrame:
     """Add ``viewer_id`` (text as written, '0' if absent) and ``viewer`` (INT, NULL past 2^31-1)."""
     digits = logline.viewer_digits(F.col(col))

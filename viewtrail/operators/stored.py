@@ -96,26 +96,30 @@ def merge(stored: DataFrame, fresh: DataFrame, n: int = 3) -> DataFrame:
     stored and merging the same logs twice changes nothing. Viewers absent
     from ``fresh`` keep their documents. Per viewer: rolled time descending,
     then page, query, date ascending; ``rank`` 1..n.
+
+    Copies share a dense rank, so for a bounded ``n`` Spark drops all rows
+    past the ``n``-th distinct document before the shuffle.
     """
     pool = stored.select(*DOC_FIELDS, F.lit(0).alias("_src")).unionByName(
         fresh.select(*DOC_FIELDS, F.lit(1).alias("_src"))
     )
-    qkey = F.coalesce(F.col("query"), F.lit(""))
-    distinct_docs = (
-        pool.withColumn("_qkey", qkey)
-        .groupBy("viewer", "date", "page", "_qkey")
+    order = [F.col("_ts_seconds").desc(), "page", "_qkey", "date"]
+    pool = _with_time_key(pool.withColumn("_qkey", F.coalesce(F.col("query"), F.lit(""))))
+    if 0 < n <= GROUP_LIMIT_MAX:
+        newest = F.dense_rank().over(Window.partitionBy("viewer").orderBy(*order))
+        pool = pool.withColumn("_newest", newest).filter(F.col("_newest") <= n)
+    keyed = (
+        pool.groupBy("viewer", "date", "page", "_qkey", "_ts_seconds")
         .agg(F.min(F.struct("_src", "query")).alias("_pick"))
-        .select("viewer", "date", "page", "_qkey", F.col("_pick.query").alias("query"))
+        .select("viewer", "date", "page", "_qkey", "_ts_seconds", F.col("_pick.query").alias("query"))
     )
-    keyed = _with_time_key(distinct_docs)
     if n == 0 or n < -1:
         return keyed.select(*DOC_FIELDS, F.lit(0).alias("rank")).limit(0)
-    order = [F.col("_ts_seconds").desc(), "page", "_qkey", "date"]
     if n == -1 or n > GROUP_LIMIT_MAX:
         ranked = number_within(keyed.select(*DOC_FIELDS, "_qkey", "_ts_seconds"), ["viewer"], order, name="rank")
         ranked = ranked.select(*DOC_FIELDS, F.col("rank").cast("int").alias("rank"))
         return ranked if n == -1 else ranked.filter(F.col("rank") <= n)
-    window = Window.partitionBy("viewer").orderBy(*[F.col(c) if isinstance(c, str) else c for c in order])
+    window = Window.partitionBy("viewer").orderBy(*order)
     ranked = keyed.select(*DOC_FIELDS, F.row_number().over(window).alias("rank"))
     return ranked.filter(F.col("rank") <= n)
 

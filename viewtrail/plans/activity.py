@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtrail.operators import activity as act
 from viewtrail.operators import navigation as nav
+from viewtrail.operators import visits
 from viewtrail.plans.lines import usable
 
 _ACCESS_COLS = ["viewer", "date", "page", "query", "method", "ts", "ts_seconds"]
@@ -87,3 +91,27 @@ def page_transition_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 def next_page_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted next page per viewer, trained without each viewer's last transition."""
     return nav.next_page_model(act.transitions(accesses(spark, tables_dir)))
+
+
+def last_visitors(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    """The ``n`` newest different visitors to each owner's pages."""
+    return visits.last_visitors(usable(spark, tables_dir).select("viewer", "path", "ts"), n)
+
+
+#: From the start page through the draw to its result.
+FUNNEL_PAGES = ("/top", "/gacha/draw", "/gacha/result")
+
+
+def page_funnel(
+    spark: SparkSession, tables_dir: str, pages: Sequence[str] = FUNNEL_PAGES, window_hours: int = 24
+) -> DataFrame:
+    """How many viewers get through ``pages`` each day, and where the others stop."""
+    return visits.page_funnel(accesses(spark, tables_dir), pages, window_hours * 3600)
+
+
+def viewer_return_model(
+    spark: SparkSession, tables_dir: str, cut: datetime = datetime(2012, 9, 17), horizon_days: int = 14
+) -> DataFrame:
+    """How likely each viewer seen before ``cut`` is to come back in the days after it."""
+    cut_seconds = int(cut.replace(tzinfo=timezone.utc).timestamp())
+    return visits.return_probabilities(accesses(spark, tables_dir), cut_seconds, horizon_days)

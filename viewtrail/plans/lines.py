@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewtrail.functions import clock
+from viewtrail.functions import clock, logline
 from viewtrail.operators import records as rec
 from viewtrail.sources.tables import applog_lines
 
@@ -141,3 +141,46 @@ def hourly_accesses_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.count(F.when(F.col("status") == "ok", F.lit(1))).alias("ok_lines"),
         )
     )
+
+
+def page_response_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and page: requests, client and server errors, bytes sent and unreadable responses.
+
+    Every delivered line counts once, as first delivered. Only its date, page
+    and response are shuffled.
+    """
+    position = ["source_file", "byte_offset"]
+    lines = rec.with_responses(applog_lines(spark, tables_dir), keep=[*position, "landed_at"])
+    fields = F.struct("date", "page", "response")
+    once = lines.groupBy(*position).agg(F.min_by(fields, "landed_at").alias("_line")).select("_line.*")
+    status = F.regexp_extract("response", logline.RESPONSE_PATTERN, 1)
+    size = F.regexp_extract("response", logline.RESPONSE_PATTERN, 2)
+    return (
+        once.filter(F.col("page") != "")
+        .groupBy(F.to_date(clock.access_time_of(F.col("date"))).alias("day"), "page")
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.count_if(status.startswith("4")).alias("client_errors"),
+            F.count_if(status.startswith("5")).alias("server_errors"),
+            F.coalesce(F.sum(size.try_cast("bigint")), F.lit(0).cast("bigint")).alias("bytes"),
+            F.count_if(status == "").alias("unreadable"),
+        )
+    )
+
+
+#: Where the path of an hourly log file names its day, host and hour.
+HOURLY_FILE = r"/([0-9]{4})/([0-9]{2})/([0-9]{2})/([^/]+)/access_([01][0-9]|2[0-3])\.[^/]+\z"
+
+
+def missing_log_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of hours between a host's first and last log file for which it delivered none."""
+    files = applog_lines(spark, tables_dir).select("source_file").distinct()
+    y, mo, d, host, h = (F.regexp_extract("source_file", HOURLY_FILE, i) for i in range(1, 6))
+    start = F.concat(F.concat_ws("-", y, mo, d), F.lit(" "), h, F.lit(":00:00")).try_cast("timestamp_ntz")
+    delivered = files.select(host.alias("host"), start.alias("hour")).filter(F.col("hour").isNotNull()).distinct()
+    previous = F.lag("hour").over(Window.partitionBy("host").orderBy("hour"))
+    gaps = delivered.withColumn("_previous", previous).withColumn("hours", F.expr("timestampdiff(HOUR, _previous, hour)") - 1)
+    one_hour = F.make_dt_interval(hours=F.lit(1))
+    return gaps.filter(F.col("hours") > 0).select(
+        "host", (F.col("_previous") + one_hour).alias("first_hour"), (F.col("hour") - one_hour).alias("last_hour"), "hours"
+    )

@@ -286,7 +286,59 @@ TSV_ARCHIVE_LAST_ACCESS = _TSV + (
 READ_DOCUMENTS = "SELECT viewer, date, page, query FROM access_docs"
 READ_LOGS = "SELECT value FROM applog_lines"
 
+LAST_VISITORS = RECORDS_CTE + (
+    ", owned AS (SELECT viewer, ts, TRY_CAST(nullif(regexp_extract(path, 'opensocial_owner_id=([0-9]+)', 1), '') "
+    "AS INTEGER) AS owner FROM ok) "
+    "SELECT owner, CAST(row_number() OVER (PARTITION BY owner ORDER BY max(ts) DESC, viewer) AS INTEGER) AS rank, "
+    "viewer, max(ts) AS ts FROM owned WHERE owner <> 0 AND owner <> viewer GROUP BY owner, viewer QUALIFY rank <= 3"
+)
+PAGE_FUNNEL = RECORDS_CTE + (
+    ", a AS (SELECT DISTINCT viewer, page, ts FROM ok), "
+    "s1 AS (SELECT viewer, ts, CAST(ts AS DATE) AS day FROM a WHERE page = '/top'), "
+    "s2 AS (SELECT s1.viewer, s1.day, s1.ts AS start, a.ts FROM s1 JOIN a ON a.viewer = s1.viewer "
+    "AND a.page = '/gacha/draw' AND a.ts BETWEEN s1.ts AND s1.ts + INTERVAL 24 HOUR), "
+    "s3 AS (SELECT DISTINCT s2.viewer, s2.day FROM s2 JOIN a ON a.viewer = s2.viewer "
+    "AND a.page = '/gacha/result' AND a.ts BETWEEN s2.ts AND s2.start + INTERVAL 24 HOUR), "
+    "reached AS (SELECT DISTINCT day, 1 AS step, viewer FROM s1 UNION ALL SELECT DISTINCT day, 2, viewer FROM s2 "
+    "UNION ALL SELECT day, 3, viewer FROM s3), "
+    "steps AS (SELECT DISTINCT day, step, page FROM s1, (VALUES (1, '/top'), (2, '/gacha/draw'), "
+    "(3, '/gacha/result')) AS p(step, page)) "
+    "SELECT day, step, page, count(viewer) AS viewers FROM steps LEFT JOIN reached USING (day, step) GROUP BY ALL"
+)
+# The line grammar with the response (status and size) as its only group.
+_RESPONSE_RE2 = (
+    r"^w[0-9]{3,4} [0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} "
+    + _CH + r'+? "' + _CH + r"+? " + _CH + r'+?" (' + _CH + r'+?) "'
+)
+PAGE_RESPONSE_REPORT = RECORDS_CTE.replace(
+    "FROM applog_lines",
+    "FROM (SELECT source_file, byte_offset, min(landed_at) AS landed_at, arg_min(value, landed_at) AS value "
+    "FROM applog_lines GROUP BY source_file, byte_offset)",
+) + (
+    f", r AS (SELECT CAST(ts AS DATE) AS day, page, regexp_extract(value, '{_RESPONSE_RE2}', 1) AS response "
+    "FROM records WHERE parsed AND page <> ''), "
+    "f AS (SELECT day, page, regexp_full_match(response, '[0-9]{3} [0-9]{1,12}') AS readable, response FROM r) "
+    "SELECT day, page, count(*) AS requests, count(*) FILTER (WHERE readable AND response[1] = '4') AS client_errors, "
+    "count(*) FILTER (WHERE readable AND response[1] = '5') AS server_errors, "
+    "CAST(coalesce(sum(CASE WHEN readable THEN CAST(response[5:] AS BIGINT) END), 0) AS BIGINT) AS bytes, "
+    "count(*) FILTER (WHERE NOT readable) AS unreadable FROM f GROUP BY day, page"
+)
+MISSING_LOG_HOURS = (
+    "WITH f AS (SELECT DISTINCT regexp_extract(source_file, "
+    "'/([0-9]{4}/[0-9]{2}/[0-9]{2})/([^/]+)/access_([0-9]{2})[.][^/]+$', ['day', 'host', 'hour']) AS p FROM applog_lines), "
+    "d AS (SELECT DISTINCT p.host AS host, try_strptime(p.day || ' ' || p.hour, '%Y/%m/%d %H') AS hour FROM f "
+    "WHERE p.host <> ''), "
+    "span AS (SELECT host, unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM d GROUP BY host), "
+    "gone AS (SELECT host, hour, hour - to_hours(row_number() OVER (PARTITION BY host ORDER BY hour)) AS run "
+    "FROM span ANTI JOIN d USING (host, hour)) "
+    "SELECT host, min(hour) AS first_hour, max(hour) AS last_hour, count(*) AS hours FROM gone GROUP BY host, run"
+)
+
 ORACLES = {
+    "last_visitors": LAST_VISITORS,
+    "page_funnel": PAGE_FUNNEL,
+    "page_response_report": PAGE_RESPONSE_REPORT,
+    "missing_log_hours": MISSING_LOG_HOURS,
     "read_logs": READ_LOGS,
     "parse_logs": PARSE_LOGS,
     "with_viewer": WITH_VIEWER,

@@ -101,14 +101,6 @@ def latest_table(spark: SparkSession, target: str, name: str, schema: T.StructTy
     return spark.read.schema(schema).parquet(f"{runs[-1]}/{name}")
 
 
-def all_tables(spark: SparkSession, target: str, name: str, schema: T.StructType) -> DataFrame:
-    """Table ``name`` of every published run under ``target``, unioned."""
-    runs = committed_runs(spark, target)
-    if not runs:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{r}/{name}" for r in runs])
-
-
 def _exactly_once(spark: SparkSession, target: str, step):
     """foreachBatch function running ``step(batch_df, batch_id)`` once per batch id."""
 
