@@ -59,7 +59,7 @@ def shingles(words: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndarray,
     A text of fewer than ``n`` words, but one at least, has one shingle of them all.
     """
     total = np.zeros(len(words), np.uint64)
-    for k in range(n):
+    for k in range(min(n, len(words))):
         total[: len(words) - k] += words[k:] * np.uint64(pow(BASE, 2 * k + 1, 2**64))
     counts = np.diff(bounds)
     valid = np.ones(len(words), bool)
