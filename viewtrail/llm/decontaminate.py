@@ -2,7 +2,9 @@
 
 A document leaks an item when some stretch of it, as many words long as the
 item, is at least 0.8 similar to the item: weighted Jaccard similarity of
-their five-word shingles, each weighing as often as it occurs.
+their five-word shingles, each weighing as often as it occurs. A document that is
+shorter than the item is compared as a whole, with every item that it shares
+enough shingles with.
 
 Stretches are compared by SimHash. Fingerprints of 64 bits are cut into four
 blocks; two fingerprints at most 19 bits apart differ by at most 4 bits in
@@ -84,23 +86,37 @@ class Items:
         self.known = np.unique(values)
         self.maybe = np.zeros(2**22, bool)  # by the top bits; spares most look-ups
         self.maybe[self.known >> np.uint64(42)] = True
-        self.of_size = {}  # shingles and fingerprints of the items of each size
+        self.of_size = {}  # shingles, whose they are, and fingerprints of the items of each size
         for size in np.unique(self.sizes):
             items = np.flatnonzero(self.sizes == size)
             own = np.stack([self.shingles[i] for i in items])
-            self.of_size[int(size)] = items, np.unique(own), HammingIndex(simhash(own))
+            order = np.argsort(own, axis=None)
+            self.of_size[int(size)] = items, own.reshape(-1)[order], items[order // size], HammingIndex(simhash(own))
 
-    def find(self, texts: list[str]) -> Iterator[tuple[int, int, float, int]]:
-        """(text, item, similarity, first word) of the best stretch for each pair that passes."""
-        values, bounds = shingles(*word_hashes(texts), WORDS)
+    def find(self, texts: list[str]) -> Iterator[tuple[int, int, float, int, int]]:
+        """(text, item, similarity, first word, words) of the best stretch for each pair that passes."""
+        words, word_bounds = word_hashes(texts)
+        values, bounds = shingles(words, word_bounds, WORDS)
+        lengths = np.diff(bounds)
         hits = np.flatnonzero(self.maybe[values >> np.uint64(42)])
         hits = hits[np.isin(values[hits], self.known)]
         if not len(hits):
             return
         best: dict[tuple[int, int], tuple[float, int]] = {}
-        for size, (items, known, index) in self.of_size.items():
-            least = math.ceil(2 * self.threshold / (1 + self.threshold) * size - 1e-9)
+        for size, (items, known, owners, index) in self.of_size.items():
             own = hits[np.isin(values[hits], known)]
+            shared = np.searchsorted(own, bounds[1:]) - np.searchsorted(own, bounds[:-1])
+            enough = self.threshold / (1 + self.threshold) * (lengths + size) - 1e-9
+            for t in np.flatnonzero((lengths < size) & (lengths >= self.threshold * size - 1e-9) & (shared >= enough)):
+                whole = values[bounds[t] : bounds[t + 1]]
+                asked = np.unique(whole)
+                ranges = zip(np.searchsorted(known, asked), np.searchsorted(known, asked, "right"))
+                near, common = np.unique(np.concatenate([owners[a:b] for a, b in ranges]), return_counts=True)
+                for item in near[common >= enough[t]]:
+                    alike = similarity(whole, self.shingles[item])
+                    if alike >= self.threshold - 1e-9:
+                        best[int(t), int(item)] = alike, 0
+            least = math.ceil(2 * self.threshold / (1 + self.threshold) * size - 1e-9)
             if len(own) < least:
                 continue
             # A stretch that can pass starts at most size - least places before its first hit.
@@ -122,7 +138,7 @@ class Items:
                             new = (alike, -int(starts[at + k] - bounds[t]))
                             best[t, int(item)] = max(new, best.get((t, int(item)), new))
         for (t, item), (alike, first) in best.items():
-            yield t, item, alike, -first
+            yield t, item, alike, -first, int(min(self.words[item], word_bounds[t + 1] - word_bounds[t]))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, *, threshold: float = THRESHOLD) -> DataFrame:
@@ -131,7 +147,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, threshold: float = THRE
     Gives the best similarity and the stretch it was reached on (first word,
     counted from 0, and words). Case, punctuation and white space do not
     count. A text of fewer than five words is a single shingle of them all,
-    so so short an item is found only as a whole document. Null and wordless
+    so so short an item is found only as a whole document. A document shorter
+    than an item is one stretch, so an item cut short is found too. Null and wordless
     texts match nothing. Repeated rows are reported as often as they occur;
     other columns are not used. The benchmark is gone through in blocks of
     bounded size, each compared with all documents.
@@ -154,8 +171,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, threshold: float = THRE
             for batch in batches:
                 for first, texts in text_chunks(batch.column(1)) if len(items.sizes) else ():
                     found = [
-                        (batch.column(0)[first + t].as_py(), items.item_ids[i], alike, at, int(items.words[i]))
-                        for t, i, alike, at in items.find(texts)
+                        (batch.column(0)[first + t].as_py(), items.item_ids[i], alike, at, n_words)
+                        for t, i, alike, at, n_words in items.find(texts)
                     ]
                     columns = zip(*found) if found else [[]] * 5
                     types = [pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64()]
