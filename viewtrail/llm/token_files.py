@@ -77,7 +77,8 @@ class Encoder:
     Byte-level tokenizers cut a text before every single space that precedes
     a word, so the ids of a text are those of its words in turn, and each
     distinct word needs encoding once, by the tokenizer's model. Texts with
-    any other white space next to a space are encoded whole, and so are all
+    any other white space next to a space are encoded whole, and so are those
+    with an added token, such as the end of a text, written out; so are all
     texts if the tokenizer is of another kind.
     """
 
@@ -87,9 +88,9 @@ class Encoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         kind = json.loads(definition)
+        self.added = [t["content"] for t in kind.get("added_tokens") or ()]
         cut = kind["pre_tokenizer"] or {}
         self.by_word = not kind["normalizer"] and cut.get("type") == "ByteLevel" and cut.get("use_regex") and not cut["add_prefix_space"]
         self.cut, self.letters = regex.compile(PIECES).findall, byte_letters()
@@ -119,7 +120,7 @@ class Encoder:
         return array("I", [t.id for t in self.model.tokenize(written)]).tobytes()
 
     def encode(self, text: str) -> bytes:
-        if not self.by_word:
+        if not self.by_word or any(token in text for token in self.added):
             return self._whole(text)
         first, *words = text.split(" ")
         if words and first[-1:].isspace():
@@ -225,8 +226,8 @@ def write_token_files(
     Documents lie in ascending doc_id order, null ids first, over files
     ``tokens-NNNNNNNN.bin`` in name order; rows that repeat a doc_id follow
     each other. ``end_id`` follows every document, and is all that a null or
-    empty text has. Special tokens' names in a text are ordinary text. Other
-    columns of ``docs`` are not used. An empty table gives no file. A folder
+    empty text has. A special token written out in a text becomes that token's
+    id. Other columns of ``docs`` are not used. An empty table gives no file. A folder
     ``manifest`` (Parquet) lists the files with their counts; it appears last,
     so a folder without it is unfinished. A repeated attempt of a task writes
     the same file again in one move.
