@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from viewtrail.sources.tables import fresh_output_path, read_table
 
-__all__ = ["cuts_at_or_below", "fresh_output_path", "order_slices", "read_table", "saved", "text_chunks"]
+__all__ = ["cuts_at_or_below", "fresh_output_path", "order_slices", "read_table", "row_key", "saved", "text_chunks"]
 
 
 def saved(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -26,6 +26,12 @@ def saved(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def row_key(docs: DataFrame, *content: str) -> Column:
+    """``doc_id``, or for rows without one a number from 2**62 on that the columns ``content`` fix."""
+    own = F.xxhash64(*(docs[c] for c in content)).bitwiseAND(F.lit(2**62 - 1)) + F.lit(2**62)
+    return F.coalesce(docs["doc_id"].cast("bigint"), own)
+
+
 def text_chunks(column: pa.Array, chars: int = 1_000_000) -> Iterator[tuple[int, list[str]]]:
     """Runs of a string column as (first row, texts), null as '', each of about ``chars``
     code points; a longer text is a run of its own and never cut."""

@@ -23,8 +23,9 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from viewtrail.llm.common import text_chunks
+from viewtrail.llm.common import row_key, text_chunks
 from viewtrail.llm.words import shingles, word_hashes
 
 WORDS = 5
@@ -190,6 +191,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, threshold: float = THRE
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, **how) -> DataFrame:
-    """The rows of ``docs`` in which no benchmark item is found."""
-    leaking = find_leaks(docs, benchmark, **how).select("doc_id").distinct()
-    return docs.join(leaking, "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` in which no benchmark item is found; those without a doc_id are told apart by their text."""
+    key = row_key(docs, "text")
+    leaking = find_leaks(docs.select(key.alias("doc_id"), "text"), benchmark, **how).select(F.col("doc_id").alias("_key")).distinct()
+    return docs.withColumn("_key", key).join(leaking, "_key", "left_anti").select(docs.columns)

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtrail.llm.common import saved
+from viewtrail.llm.common import row_key, saved
 
 #: Words are runs of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -188,6 +188,12 @@ def mix(docs: DataFrame, weights: DataFrame, *, cap: int = CAP) -> DataFrame:
 
 
 def mixed(docs: DataFrame, weights: DataFrame, **how) -> DataFrame:
-    """The rows of ``docs`` as often as the mix takes them; rows that repeat a doc_id are taken equally often."""
-    copies = mix(docs, weights, **how).groupBy("doc_id").agg(F.max("copies").cast("int").alias("_copies"))
-    return docs.join(copies.filter("_copies > 0"), "doc_id").withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).select(docs.columns)
+    """The rows of ``docs`` as often as the mix takes them.
+
+    Rows that repeat a doc_id are taken equally often, and so are rows
+    without one that have the same text and source.
+    """
+    key = row_key(docs, "text", "source")
+    copies = mix(docs.select(key.alias("doc_id"), "text", "source"), weights, **how)
+    copies = copies.groupBy(F.col("doc_id").alias("_key")).agg(F.max("copies").cast("int").alias("_copies"))
+    return docs.withColumn("_key", key).join(copies.filter("_copies > 0"), "_key").withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).select(docs.columns)

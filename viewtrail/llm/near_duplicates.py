@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtrail.llm.common import saved, text_chunks, whole_groups
+from viewtrail.llm.common import row_key, saved, text_chunks, whole_groups
 from viewtrail.llm.components import components
 from viewtrail.llm.words import mixed, shingles, word_hashes
 
@@ -287,8 +287,12 @@ def link_documents(docs: DataFrame, *, threshold: float = THRESHOLD, tolerance:
 def one_of_each(docs: DataFrame, **how) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each class, the document with the smallest id.
 
-    Rows that repeat a kept doc_id and its text stay once.
+    Rows that repeat a kept doc_id and its text stay once. Rows without a
+    doc_id are documents of their own, which come after all others.
     """
-    verdicts = link_documents(docs, **how)
-    dropped = verdicts.filter("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    key = row_key(docs, "text")
+    verdicts = link_documents(docs.select(key.alias("doc_id"), "text"), **how)
+    dropped = verdicts.filter("doc_id != class_id").select(F.col("doc_id").alias("_key")).distinct()
+    kept = docs.withColumn("_key", key).join(dropped, "_key", "left_anti")
+    copied = F.col("doc_id").isNull() & F.coalesce(F.col("text") != "", F.lit(False))
+    return kept.filter(~copied).union(kept.filter(copied).dropDuplicates(["_key"])).select(docs.columns)
