@@ -59,6 +59,18 @@ def test_text_that_pages_share_is_template(spark):
     assert extraction.extract_text(spark.createDataFrame([], PAGES)).count() == 0
 
 
+def test_deep_pages_and_missing_end_tags(spark):
+    glossary = "<dl>" + "".join(f"<dt>Term {k}<dd>Meaning {k}" for k in range(600)) + "</dl>"
+    cells = "<table>" + "".join(f"<tr><th>Row {k}<td>Cell {k}" for k in range(600)) + "</table>"
+    for html in (glossary, cells):
+        assert max(depth for depth, _ in extraction.walk(extraction.parse_page(html))) < 6
+    nested = "<ul><li>a<ul><li>b<li>c</ul><li>d</ul>"
+    assert [(d, n[1]) for d, n in extraction.walk(extraction.parse_page(nested)) if n[1]] == [(3, "a"), (5, "b"), (5, "c"), (3, "d")]
+    rows = [(i, "http://a.example.com/", page("<div>" * 3000 + f"Deep {i}"), None) for i in range(5)]
+    found = extraction.extract_text(spark.createDataFrame([*rows, (9, "http://b.example.com/", glossary, None)], PAGES)).collect()
+    assert {r.page_id: r.text.split("\n")[0] for r in found} == {9: "Term 0", **{i: f"Deep {i}" for i in range(5)}}
+
+
 @given(st.text(alphabet="<>/pdivab='\"! -&;", max_size=60))
 @settings(max_examples=300, deadline=None)
 def test_any_markup_can_be_parsed(html):
