@@ -59,6 +59,18 @@ def test_text_that_pages_share_is_template(spark):
     assert extraction.extract_text(spark.createDataFrame([], PAGES)).count() == 0
 
 
+def test_wrappers_do_not_take_the_article_along():
+    read = lambda html: extraction.blocks(extraction.parse_page(html))
+    text = "<p>The text of the article</p>"
+    for name in ("content-sidebar-wrap", "has-sidebar", "elementor-widget-container", "widget", "sidebar"):
+        assert read(f"<div class='{name}'>{text}</div><div class='sidebar'>Links</div>") == ["The text of the article"]
+    assert read(f"<form>{text}<div class=widget>Find</div><div class='comments'><p>{'Nice! ' * 20}</p></div></form>") == ["The text of the article"]
+    assert read(f"<div class='related'><main>{text}</main>More</div>") == ["The text of the article"]
+    assert read(f"<div class='promo'><article>{text}</article></div><p>Date") == ["The text of the article"]
+    assert read(f"{text}<aside><article>Teaser</article></aside>") == ["The text of the article"]
+    assert read(f"{text}<div class='cookie-banner'>Accept</div>") == ["The text of the article"]
+
+
 def test_deep_pages_and_missing_end_tags(spark):
     glossary = "<dl>" + "".join(f"<dt>Term {k}<dd>Meaning {k}" for k in range(600)) + "</dl>"
     cells = "<table>" + "".join(f"<tr><th>Row {k}<td>Cell {k}" for k in range(600)) + "</table>"
