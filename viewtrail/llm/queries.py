@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtrail.llm import conversations, decontaminate, extraction, language, merkle, mixing, near_duplicates, secret_scan, token_files, warc
+from viewtrail.llm import conversations, decontaminate, extraction, language, merkle, mixing, near_duplicates, ranking, repeats, secret_scan, token_files, warc
 from viewtrail.llm.common import fresh_output_path, read_table, saved
 
 
@@ -93,3 +93,17 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Conversations that no longer one contains, as training text."""
     return conversations.render(conversations.maximal_conversations(read_table(spark, folder, "conversations")))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that answer each benchmark item best."""
+    return ranking.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once passages that occur more than once are removed."""
+    found = repeats.remove_repeats(read_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
