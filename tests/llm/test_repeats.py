@@ -48,10 +48,8 @@ def test_removes_what_brute_force_removes(spark, monkeypatch):
 def test_arrays_merge_geometrically(spark):
     arrays = repeats.SuffixArrays(spark)
     batch = lambda *values: spark.createDataFrame([(1, v) for v in values], "gram bigint, suffix bigint")
-    assert arrays.add(batch(1, 2, 2)).collect() == [(1, 2)]
-    assert arrays.add(batch(3)).count() == 0
-    assert [size for size, _ in arrays.levels] == [2]
-    assert sorted(r.suffix for r in arrays.add(batch(1, 3, 4)).distinct().collect()) == [1, 3]
-    assert [size for size, _ in arrays.levels] == [2, 1]
-    assert arrays.add(batch(4)).collect() == [(1, 4)]
-    assert [size for size, _ in arrays.levels] == [4]
+    repeated = lambda: sorted(r.suffix for r in arrays.repeated().collect())
+    steps = [((1, 2, 2), [1], [2]), ((3,), [2], [2]), ((1, 3, 4), [2, 1], [1, 2, 3]), ((4,), [4], [1, 2, 3, 4]), ((5, 4), [4, 1], [1, 2, 3, 4])]
+    for values, sizes, found in steps:
+        arrays.add(batch(*values))
+        assert [size for size, _ in arrays.levels] == sizes and repeated() == found

@@ -22,17 +22,18 @@ equal if two 64-bit hashes of them are.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtrail.llm.common import saved
 from viewtrail.llm.words import BASE, mixed
 
 LENGTH = 400
-GRAM = 240
+GRAM = 300
 BATCHES = 4
 #: Starts whose stretches are hashed at a time; bounds memory for texts of any length.
 PIECE = 1 << 20
@@ -143,22 +144,28 @@ class SuffixArrays:
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self.levels: list[tuple[int, DataFrame]] = []  # (batches held, array), largest first
-
-    def _stored(self, array: DataFrame) -> DataFrame:
-        return saved(self.spark, array.sortWithinPartitions("gram", "suffix"), "suffix-array")
-
-    def add(self, suffixes: DataFrame) -> DataFrame:
-        """Take in a batch (gram, suffix); gives those that occur twice in it or in an array that was there before."""
-        array = self._stored(suffixes.groupBy("gram", "suffix").agg((F.count("*") > 1).alias("again")))
-        found = array.filter("again").select("gram", "suffix")
+        self.matches: list[DataFrame] = []  # between a batch and a level that it did not merge with
+
+    def _stored(self, suffixes: DataFrame, again: Column) -> DataFrame:
+        array = suffixes.groupBy("gram", "suffix").agg(again.alias("again")).sortWithinPartitions("gram", "suffix")
+        return saved(self.spark, array, "suffix-array")
+
+    def add(self, suffixes: DataFrame) -> None:
+        """Take in a batch (gram, suffix): merge it with the levels of its size, and scan the others for matches."""
+        batch = merged = self._stored(suffixes, F.count("*") > 1)
+        size = 1
+        while self.levels and self.levels[-1][0] == size:
+            merged = self._stored(merged.union(self.levels.pop()[1]), F.max("again") | (F.count("*") > 1))
+            size *= 2
         for _, level in self.levels:
-            found = found.union(array.select("gram", "suffix").hint("merge").join(level.select("gram", "suffix"), ["gram", "suffix"]))
-        self.levels.append((1, array))
-        while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
-            (size, a), (_, b) = self.levels.pop(), self.levels.pop()
-            both = a.union(b).groupBy("gram", "suffix").agg(F.max("again").alias("again"))
-            self.levels.append((2 * size, self._stored(both)))
-        return found
+            match = batch.select("gram", "suffix").hint("merge").join(level.select("gram", "suffix"), ["gram", "suffix"])
+            self.matches.append(saved(self.spark, match, "suffix-matches"))
+        self.levels.append((size, merged))
+
+    def repeated(self) -> DataFrame:
+        """The suffixes (gram, suffix) that occur more than once in all batches together."""
+        found = [level.filter("again").select("gram", "suffix") for _, level in self.levels]
+        return reduce(DataFrame.union, [*found, *self.matches]).distinct()
 
 
 def repeated_starts(texts: DataFrame, length: int, gram: int, batches: int) -> DataFrame:
@@ -166,7 +173,7 @@ def repeated_starts(texts: DataFrame, length: int, gram: int, batches: int) -> D
     spark = texts.sparkSession
     runs = find_runs(texts, length, gram)
     anchors = runs.groupBy("gram").agg(F.count("*").alias("times"), F.min("run").alias("low"), F.max("run").alias("high"))
-    shared = anchors.filter("times > 1").select("gram", (F.col("low") != F.col("high")).alias("differ"))
+    shared = saved(spark, anchors.filter("times > 1").select("gram", (F.col("low") != F.col("high")).alias("differ")), "shared-anchors")
     runs = saved(spark, runs.join(shared, "gram"), "shared-runs")
 
     # One of each kind of run that differs from another with its anchor, with its bytes.
@@ -180,16 +187,15 @@ def repeated_starts(texts: DataFrame, length: int, gram: int, batches: int) -> D
     )
     suffixes = saved(spark, suffixes_of(regions, length), "suffixes")
 
-    arrays, found = SuffixArrays(spark), None
+    arrays = SuffixArrays(spark)
     for batch in range(batches):
-        again = arrays.add(suffixes.filter(F.pmod("run", F.lit(batches)) == batch).select("gram", "suffix"))
-        found = again if found is None else found.union(again)
+        arrays.add(suffixes.filter(F.pmod("run", F.lit(batches)) == batch).select("gram", "suffix"))
     places = (
-        suffixes.join(found.distinct(), ["gram", "suffix"])
+        suffixes.join(arrays.repeated(), ["gram", "suffix"])
         .groupBy("gram", "run")
         .agg(F.collect_set("place").alias("places"))  # at most length - gram + 1
     )
-    kinds = kinds.select("gram", "run", (F.col("times") > 1).alias("whole")).join(places, ["gram", "run"], "left")
+    kinds = saved(spark, kinds.select("gram", "run", (F.col("times") > 1).alias("whole")).join(places, ["gram", "run"], "left"), "repeated-places")
     whole = F.array(F.struct("start", "n"))
     single = F.transform("places", lambda p: F.struct((F.col("start") + p).alias("start"), F.lit(1).cast("bigint").alias("n")))
     starts = F.when(~F.col("differ") | F.col("whole"), whole).otherwise(single)
