@@ -11,9 +11,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from viewtrail.operators import records as rec
-from viewtrail.plans import incremental
+from viewtrail.plans import incremental, jobs
 from viewtrail.sinks import documents as sinks
 from viewtrail.sources import textlogs
+from viewtrail.sources.tables import read_table
 
 DOCS = [
     (1, "2012-08-01 10:00:00", "/a", ""),
@@ -274,3 +275,16 @@ def test_command_line_runs_the_flagship_job(spark, scratch):
     _write_log_files(f"{scratch}/logs")
     assert main(["last-access", f"{scratch}/logs", f"{scratch}/cli", "1"]) == 0
     assert sinks.read_documents(spark, f"{scratch}/cli").count() == 3
+
+
+def test_a_lookup_table_keeps_each_viewer_in_one_file(spark, small_tables, scratch):
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        jobs.run_lookup_table_job(spark, read_table(spark, small_tables, "applog_lines"), f"{scratch}/t", n=50)
+    finally:
+        spark.conf.set(coalesce, before)
+    placed = spark.read.parquet(f"{scratch}/t").withColumn("file", F.input_file_name())
+    assert placed.select("file").distinct().count() > 4
+    assert placed.groupBy("viewer").agg(F.countDistinct("file").alias("files")).filter("files > 1").count() == 0

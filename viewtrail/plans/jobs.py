@@ -20,6 +20,9 @@ from viewtrail.sinks import documents as sinks
 from viewtrail.sources import textlogs
 from viewtrail.sources.tables import access_tsv, applog_lines, fresh_output_path
 
+#: Up to so many accesses per viewer are few enough for one file.
+MOST_KEPT = 1000
+
 _HISTORY_COLS = ["viewer", "date", "page", "query", "ts", "ts_seconds"]
 
 
@@ -37,7 +40,7 @@ def lines_from(spark: SparkSession, source: DataFrame | str | Iterable[str]) ->
 
 def last_access_documents(lines: DataFrame, n: int = 3) -> DataFrame:
     """Each identified viewer's ``n`` newest accesses, laid out for lookups."""
-    return sinks.lookup_layout(hist.last_accesses(_usable(lines), n))
+    return sinks.lookup_layout(hist.last_accesses(_usable(lines), n), whole_histories=not 0 <= n <= MOST_KEPT)
 
 
 def run_last_access_job(
@@ -73,11 +76,11 @@ def run_last_access_job(
 
 
 def run_every_access_job(
-    spark: SparkSession, source: DataFrame | str | Iterable[str], target: str, fmt: str = "json", mode: str = "append"
+    spark: SparkSession, source: DataFrame | str | Iterable[str], target: str, fmt: str = "json", mode: str = "append", **options
 ) -> None:
-    """Every identified access as a document, each viewer's documents together."""
+    """Every identified access as a document, each viewer's documents together; ``options`` go to the writer."""
     docs = hist.accesses_by_viewer(_usable(lines_from(spark, source)))
-    sinks.write_documents(docs, target, fmt, mode)
+    sinks.write_documents(docs, target, fmt, mode, **options)
 
 
 def tsv_records(lines: DataFrame) -> DataFrame:
@@ -113,7 +116,7 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 def run_lookup_table_job(spark: SparkSession, source, out_dir: str, n: int = 3) -> None:
     """Write each viewer's last ``n`` documents as a lookup-ordered Parquet table."""
     docs = hist.last_accesses(_usable(lines_from(spark, source)), n)
-    sinks.write_lookup_table(docs, out_dir)
+    sinks.write_lookup_table(docs, out_dir, whole_histories=not 0 <= n <= MOST_KEPT)
 
 
 # Jobs on the tables of a folder, returning what they wrote.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from viewtrail.operators.layout import cluster_by_viewer
+from viewtrail.operators.layout import cluster_by_viewer, one_file_per_viewer
 
 DOCUMENT_SCHEMA = T.StructType(
     [
@@ -82,7 +82,7 @@ def read_documents(spark: SparkSession, target: str, format: str = "json", **opt
     """Read documents back with the declared schema (viewer INT), no inference."""
     if format == MONGODB:
         database, collection = split_collection(target)
-        reader = spark.read.format(MONGODB).option("database", database)
+        reader = spark.read.format(MONGODB).options(**options).option("database", database)
         return reader.option("collection", collection).schema(DOCUMENT_SCHEMA).load()
     return spark.read.format(format).options(**options).schema(DOCUMENT_SCHEMA).load(target)
 
@@ -111,19 +111,21 @@ def read_documents_checked(spark: SparkSession, folder: str) -> tuple[DataFrame,
     return good, lines.filter(~fits).select("value")
 
 
-def lookup_layout(df: DataFrame) -> DataFrame:
-    """Documents partitioned and sorted by viewer, page, date descending.
+def lookup_layout(df: DataFrame, whole_histories: bool = False) -> DataFrame:
+    """Documents partitioned by viewer and sorted by viewer, page, date descending.
 
     Parquet min/max statistics on viewer and page let a lookup skip every
-    other file and row group. A viewer may span neighbouring files
-    (:func:`viewtrail.operators.layout.cluster_by_viewer`).
+    other file and row group. A viewer lies in one file, unless the table holds
+    ``whole_histories``, which may be too long for one: then it may span neighbouring
+    files (:func:`viewtrail.operators.layout.cluster_by_viewer`).
     """
-    return cluster_by_viewer(df, ["page", F.col("date").desc()])
+    layout = cluster_by_viewer if whole_histories else one_file_per_viewer
+    return layout(df, ["page", F.col("date").desc()])
 
 
-def write_lookup_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_lookup_table(df: DataFrame, path: str, mode: str = "overwrite", whole_histories: bool = False) -> None:
     """Store documents as Parquet laid out for lookups by viewer, then page, newest first."""
-    lookup_layout(df.select("viewer", "date", "page", "query")).write.mode(mode).parquet(path)
+    lookup_layout(df.select("viewer", "date", "page", "query"), whole_histories).write.mode(mode).parquet(path)
 
 
 def tsv_lines(records: DataFrame) -> DataFrame:

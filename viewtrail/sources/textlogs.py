@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable
+from functools import reduce
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,21 +47,50 @@ def split_paths(paths: str | Iterable[str]) -> list[str]:
     return [p for p in (s.strip() for s in out) if p]
 
 
-def read_logs(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
-    """One row per line of every log file under ``paths``, as column ``value``.
+def path_part(spark: SparkSession, path: str) -> str:
+    """The absolute path of a file, folder or glob, without scheme and host."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    named = jvm.org.apache.hadoop.fs.Path(path)
+    return named.getFileSystem(conf).makeQualified(named).toUri().getPath()
+
+
+def read_log_files(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
+    """One row per line of every log file under ``paths``: ``source_file`` (its absolute path) and ``value``.
 
     Paths may be files, folders or globs of either; folders are read with all
-    folders below them. Plain and gzip files are read alike (by extension);
-    files and folders whose names start with '_' or '.' are skipped; lines end
-    at LF, CR or CRLF, and the terminator is removed. Text is decoded as UTF-8
-    with invalid bytes replaced by U+FFFD. A path that does not exist, or a
-    glob that matches nothing, raises an error. Each file is split across
+    folders below them. Plain and gzip files are read alike (by extension).
+    Files whose names start with '_' or '.' are skipped, and so are folders with such
+    names and all they hold, unless a path leads into one by its full name. Lines end
+    at LF, CR or CRLF, and the terminator is removed, as is a byte-order mark that starts a
+    file. Text is decoded as UTF-8 with invalid bytes replaced by U+FFFD. A path that does
+    not exist, or a glob that matches nothing, raises an error. Each file is split across
     tasks where its codec allows.
     """
-    # Spark skips hidden names below the paths it is given; a wildcard must not give it any.
-    shown = [re.sub(r"(?<=/)\*", "[^_.]*", re.sub(r"(?<=/)\?", "[^_.]", path)) for path in split_paths(paths)]
-    raw = spark.read.format("text").option("recursiveFileLookup", "true").load(shown)
-    return raw.select(F.make_valid_utf8("value").alias("value"))
+    by_depth = defaultdict(list)
+    for path in split_paths(paths):
+        # Names that the path spells out, before its first wildcard, may be hidden.
+        spelled_out = takewhile(lambda name: not re.search(r"[*?\[{]", name), path_part(spark, path).rstrip("/").split("/"))
+        # Spark skips most hidden names below a path; a wildcard must not give it any.
+        shown = re.sub(r"(?<=/)\*", "[^_.]*", re.sub(r"(?<=/)\?", "[^_.]", path))
+        by_depth[len(list(spelled_out))].append(shown)
+
+    def read(depth: int, shown: list[str]) -> DataFrame:
+        lines = spark.read.format("text").option("recursiveFileLookup", "true").load(shown)
+        file = F.regexp_replace("_metadata.file_path", "^[^:/]+:(//[^/]*)?", "")
+        # Spark reads names such as _day=1, which could be table partitions.
+        maybe_hidden = F.contains(file, F.lit("/_")) | F.contains(file, F.lit("/."))
+        names = F.split(file, "/")
+        below = F.slice(names, F.least(F.lit(depth), F.size(names) - 1) + 1, F.size(names))
+        hidden = maybe_hidden & F.exists(below, lambda name: name.startswith("_") | name.startswith("."))
+        decoded = F.url_decode(F.replace(file, F.lit("+"), F.lit("%2B")))
+        return lines.filter(~hidden).select(decoded.alias("source_file"), F.make_valid_utf8("value").alias("value"))
+
+    return reduce(DataFrame.union, [read(depth, shown) for depth, shown in by_depth.items()])
+
+
+def read_logs(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
+    """One row per line of every log file under ``paths``, as column ``value`` (see :func:`read_log_files`)."""
+    return read_log_files(spark, paths).select("value")
 
 
 def parse_tsv_archive(df: DataFrame, col: str = "value") -> DataFrame:
