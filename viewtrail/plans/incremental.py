@@ -1,17 +1,17 @@
 """Incremental last-N: merge batches of newly landed log lines into a kept result.
 
-State lives in a folder of published runs (see
-:func:`viewtrail.sinks.documents.publish_run`). Each run holds
+State lives in a folder of published runs (see :mod:`viewtrail.sinks.changes`). Each
+run holds
 
-* ``documents``: the current per-viewer last-N documents with rank, and
+* ``documents``: the last-N documents, with rank, of the viewers that changed, and
 * ``processed``: the (source_file, byte_offset) positions of the lines
-  this run consumed.
+  that were consumed.
 
 A run becomes visible only when its commit marker is written, so the
 documents and the record of processed lines change together: a batch
 stopped part way leaves no trace, and rerunning it neither loses nor
 double-counts a line. Top-N is decomposable (the top N of A and B is the
-top N of top-N(A) and B), so each batch only merges with the kept result.
+top N of top-N(A) and B), so each batch only merges with what is kept of its own viewers.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from viewtrail.functions import clock
 from viewtrail.operators import history as hist
 from viewtrail.operators.records import parse_records
-from viewtrail.sinks.documents import committed_runs, publish_run_parts
+from viewtrail.sinks import changes
 
 POSITION = ["source_file", "byte_offset"]
 RANKED_SCHEMA = T.StructType(
@@ -40,20 +40,18 @@ POSITION_SCHEMA = T.StructType(
 )
 
 
+DOCUMENTS = changes.Table("documents", RANKED_SCHEMA, ["viewer"])
+PROCESSED = changes.Table("processed", POSITION_SCHEMA, ["source_file"], replaces=False)
+
+
 def current_documents(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The kept documents (viewer, date, page, query, rank) of the newest run."""
-    runs = committed_runs(spark, state_dir)
-    if not runs:
-        return spark.createDataFrame([], RANKED_SCHEMA)
-    return spark.read.schema(RANKED_SCHEMA).parquet(f"{runs[-1]}/documents")
+    """The kept documents (viewer, date, page, query, rank)."""
+    return changes.read_table(spark, state_dir, DOCUMENTS)
 
 
 def processed_positions(spark: SparkSession, state_dir: str) -> DataFrame:
     """Every line position consumed by a published run."""
-    runs = committed_runs(spark, state_dir)
-    if not runs:
-        return spark.createDataFrame([], POSITION_SCHEMA)
-    return spark.read.schema(POSITION_SCHEMA).parquet(*[f"{r}/processed" for r in runs])
+    return changes.read_table(spark, state_dir, PROCESSED)
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, state_dir: str, n: int = 3) -> str:
@@ -63,10 +61,10 @@ def process_batch(spark: SparkSession, batch: DataFrame, state_dir: str, n: int
     are skipped. Returns the folder of the published run.
     """
     once = batch.groupBy(*POSITION).agg(F.min("value").alias("value"))
-    fresh = once.join(processed_positions(spark, state_dir), POSITION, "left_anti")
+    fresh = once.join(changes.read_table(spark, state_dir, PROCESSED, touching=batch), POSITION, "left_anti")
     recs = parse_records(fresh, "value", keep=POSITION).checkpoint()
     new_docs = recs.filter(F.col("status") == "ok").select("viewer", "date", "page", "query")
-    kept = current_documents(spark, state_dir).select("viewer", "date", "page", "query")
+    kept = changes.read_table(spark, state_dir, DOCUMENTS, touching=new_docs).select("viewer", "date", "page", "query")
     pool = kept.unionByName(new_docs).select(
         "viewer",
         "date",
@@ -75,9 +73,5 @@ def process_batch(spark: SparkSession, batch: DataFrame, state_dir: str, n: int
         clock.access_seconds_of(F.col("date")).alias("ts_seconds"),
     )
     ranked = hist.last_accesses_ranked(pool, n)
-    run = publish_run_parts(
-        spark,
-        {"documents": ranked, "processed": recs.select(*POSITION)},
-        state_dir,
-    )
-    return run
+    number = changes.last_batch(spark, state_dir) + 1
+    return changes.publish(spark, state_dir, number, [(DOCUMENTS, ranked), (PROCESSED, recs.select(*POSITION))])

@@ -10,16 +10,14 @@ Two kinds of sinks keep results exactly once across stops and restarts:
   counts) go to Spark's file sink, whose commit log records which files
   belong to which micro-batch;
 * results that change (per-viewer last N, last seen, counts) are kept as
-  published runs (see :mod:`viewtrail.sinks.documents`), one
-  per micro-batch and named by its batch id. A micro-batch that Spark
+  changes (see :mod:`viewtrail.sinks.changes`): one published run per
+  micro-batch, with the keys that it touched. A micro-batch that Spark
   replays after a stop finds its run already published and is skipped, and
   a run stopped before publishing is never seen, so every line counts once.
 """
 
 from __future__ import annotations
 
-import uuid
-
 import pandas as pd
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,13 +27,8 @@ from pyspark.sql import types as T
 from viewtrail.functions import clock
 from viewtrail.operators import history as hist
 from viewtrail.operators.records import parse_records
-from viewtrail.sinks.documents import (
-    COMMIT_PREFIX,
-    DOCUMENT_SCHEMA,
-    filesystem_path,
-    committed_runs,
-    read_documents,
-)
+from viewtrail.sinks import changes
+from viewtrail.sinks.documents import DOCUMENT_SCHEMA, read_documents
 
 LINE_SCHEMA = T.StructType(
     [
@@ -64,50 +57,30 @@ def _start(writer, checkpoint: str, trigger: dict):
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-# Micro-batch results kept as published runs, named by batch id.
+# Results kept as changes, one published run per micro-batch.
 
+#: What tells the rows of each kept table apart.
+KEYS = {"documents": ["viewer"], "viewers": ["viewer"], "counts": ["status"], "hourly": ["host", "hour"]}
 
-def _run_id(batch_id: int) -> str:
-    return f"{batch_id:020d}"
 
-
-def _published_batch(spark: SparkSession, target: str) -> int:
-    """Highest micro-batch id with a published run under ``target``, or -1."""
-    runs = committed_runs(spark, target)
-    if not runs:
-        return -1
-    return int(runs[-1].rsplit("/", 1)[-1].removeprefix("run-").split("-")[0])
+def latest_table(spark: SparkSession, target: str, name: str, schema: T.StructType) -> DataFrame:
+    """The current rows of table ``name`` under ``target`` (empty if nothing was published)."""
+    return changes.read_table(spark, target, changes.Table(name, schema, KEYS[name]))
 
 
-def _publish_batch(spark: SparkSession, target: str, batch_id: int, parts: dict[str, DataFrame]) -> None:
-    """Write a micro-batch's tables to a fresh attempt folder, then publish it.
+def _exactly_once(spark: SparkSession, target: str, name: str, schema: T.StructType, prepare=lambda batch: batch, changed=lambda rows: rows):
+    """foreachBatch function that publishes the rows ``changed(prepare(batch))`` once per batch id.
 
-    Every attempt gets its own folder; an attempt stopped before its marker
-    is left unpublished and ignored, never overwritten.
+    ``changed`` may go through the prepared rows several times; they are made once.
     """
-    attempt = f"{_run_id(batch_id)}-{uuid.uuid4().hex}"
-    run_path = f"{target.rstrip('/')}/run-{attempt}"
-    for name, df in parts.items():
-        df.write.mode("errorifexists").parquet(f"{run_path}/{name}")
-    marker, fs = filesystem_path(spark, f"{target.rstrip('/')}/{COMMIT_PREFIX}{attempt}")
-    fs.create(marker, False).close()
-
-
-def latest_table(spark: SparkSession, target: str, name: str, schema: T.StructType) -> DataFrame:
-    """Table ``name`` of the newest published run under ``target`` (empty if none)."""
-    runs = committed_runs(spark, target)
-    if not runs:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{runs[-1]}/{name}")
-
-
-def _exactly_once(spark: SparkSession, target: str, step):
-    """foreachBatch function running ``step(batch_df, batch_id)`` once per batch id."""
 
     def apply(batch_df: DataFrame, batch_id: int) -> None:
-        if batch_id <= _published_batch(spark, target):
-            return
-        _publish_batch(spark, target, batch_id, step(batch_df, batch_id))
+        if batch_id > changes.last_batch(spark, target):
+            rows = prepare(batch_df).persist()
+            try:
+                changes.publish(spark, target, batch_id, [(changes.Table(name, schema, KEYS[name]), changed(rows))])
+            finally:
+                rows.unpersist()
 
     return apply
 
@@ -121,20 +94,23 @@ def last_access_stream(
 ):
     """Keep each identified viewer's ``n`` newest accesses current as lines stream in.
 
-    Each micro-batch merges its usable lines with the kept documents and
+    Each micro-batch merges its usable lines with the kept documents of the same viewers and
     keeps the top ``n`` per viewer (top-N is decomposable), so lines older
     than ones already seen still land in the right place.
     """
 
-    def step(batch_df: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        fresh = parse_records(batch_df.select("value")).filter(F.col("status") == "ok")
-        kept = latest_table(spark, target, "documents", RANKED_SCHEMA)
-        pool = kept.select(*hist.DOCUMENT_FIELDS).unionByName(fresh.select(*hist.DOCUMENT_FIELDS))
-        pool = pool.withColumn("ts_seconds", clock.access_seconds_of(F.col("date")))
-        return {"documents": hist.last_accesses_ranked(pool, n)}
+    table = changes.Table("documents", RANKED_SCHEMA, KEYS["documents"])
+
+    def accesses(batch_df: DataFrame) -> DataFrame:
+        return parse_records(batch_df.select("value")).filter(F.col("status") == "ok").select(*hist.DOCUMENT_FIELDS)
+
+    def changed(fresh: DataFrame) -> DataFrame:
+        kept = changes.read_table(spark, target, table, touching=fresh)
+        pool = kept.select(*hist.DOCUMENT_FIELDS).unionByName(fresh)
+        return hist.last_accesses_ranked(pool.withColumn("ts_seconds", clock.access_seconds_of(F.col("date"))), n)
 
     writer = line_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(
-        _exactly_once(spark, target, step)
+        _exactly_once(spark, target, "documents", RANKED_SCHEMA, accesses, changed)
     )
     return _start(writer, checkpoint, trigger or {"availableNow": True})
 
@@ -174,12 +150,7 @@ def viewer_last_seen_stream(
         "accesses",
     )
 
-    def step(batch_df: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        kept = latest_table(spark, target, "viewers", LAST_SEEN_SCHEMA)
-        untouched = kept.join(batch_df.select("viewer"), "viewer", "left_anti")
-        return {"viewers": untouched.unionByName(batch_df)}
-
-    writer = changed.writeStream.outputMode("update").foreachBatch(_exactly_once(spark, target, step))
+    writer = changed.writeStream.outputMode("update").foreachBatch(_exactly_once(spark, target, "viewers", LAST_SEEN_SCHEMA))
     return _start(writer, checkpoint, trigger or {"availableNow": True})
 
 
@@ -212,15 +183,6 @@ HOURLY_SCHEMA = T.StructType(
 )
 
 
-def _upsert_step(spark: SparkSession, target: str, name: str, schema: T.StructType, keys: list[str]):
-    def step(batch_df: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        kept = latest_table(spark, target, name, schema)
-        untouched = kept.join(batch_df.select(*keys), keys, "left_anti")
-        return {name: untouched.unionByName(batch_df.select(*schema.names))}
-
-    return step
-
-
 def line_status_counts_stream(
     spark: SparkSession, source_dir: str, target: str, checkpoint: str,
     files_per_batch: int | None = None, trigger: dict | None = None,
@@ -228,8 +190,7 @@ def line_status_counts_stream(
     """Running line counts per status; changed counts are upserted each micro-batch."""
     recs = _records(line_stream(spark, source_dir, files_per_batch))
     counts = recs.groupBy("status").agg(F.count(F.lit(1)).alias("lines"))
-    step = _upsert_step(spark, target, "counts", COUNT_SCHEMA, ["status"])
-    writer = counts.writeStream.outputMode("update").foreachBatch(_exactly_once(spark, target, step))
+    writer = counts.writeStream.outputMode("update").foreachBatch(_exactly_once(spark, target, "counts", COUNT_SCHEMA))
     return _start(writer, checkpoint, trigger or {"availableNow": True})
 
 
@@ -249,8 +210,7 @@ def hourly_accesses_stream(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("status") == "ok", F.lit(1))).alias("ok_lines"),
     )
-    step = _upsert_step(spark, target, "hourly", HOURLY_SCHEMA, ["host", "hour"])
-    writer = counts.writeStream.outputMode("update").foreachBatch(_exactly_once(spark, target, step))
+    writer = counts.writeStream.outputMode("update").foreachBatch(_exactly_once(spark, target, "hourly", HOURLY_SCHEMA))
     return _start(writer, checkpoint, trigger or {"availableNow": True})
 
 
