@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -71,6 +72,48 @@ def test_wrappers_do_not_take_the_article_along():
     assert read(f"{text}<div class='cookie-banner'>Accept</div>") == ["The text of the article"]
 
 
+def test_versions_of_one_article_keep_their_common_paragraphs(spark):
+    # Made-up stories: five versions of one that differ in a paragraph, beside others on the same host.
+    shared = [f"Paragraph {k} of the story, " + "as told in every version of it. " * (k + 1) for k in range(6)]
+    versions = [[*shared[:2], f"Edited {v}.", *shared[2:]] for v in range(5)]
+    others = [[f"Story {k}. " + f"It goes on about {k}. " * 12, f"End of {k}."] for k in range(3)]
+    for stories in (versions, versions + others):
+        for mark in ("article", "div"):
+            html = lambda story: f"<nav>Home</nav><{mark}>{''.join(f'<p>{text.strip()}</p>' for text in story)}</{mark}>"
+            rows = [(i, "http://news.example.com/", html(story), None) for i, story in enumerate(stories)]
+            found = {r.page_id: r.text for r in extraction.extract_text(spark.createDataFrame(rows, PAGES)).collect()}
+            assert found == {i: "\n".join(text.strip() for text in story) for i, story in enumerate(stories)}
+
+
+def test_a_teaser_is_not_taken_for_the_article():
+    story = "".join(f"<p>{'A long paragraph of the story. ' * 9}</p>" for _ in range(3))
+    found = extraction.blocks(extraction.parse_page(f"<article>Read this too</article><div>{story}</div>"))
+    assert len(found) == 4 and found[0] == "Read this too"
+    assert extraction.blocks(extraction.parse_page("<article><p>Short.</p></article><div>Imprint, terms and more links</div>")) == ["Short."]
+
+
+def test_long_pages_align_in_proportion_to_their_length():
+    leaf = lambda text: ["p", None, [["#", text, []]]]
+    one = [leaf(f"{k}" if k % 3 else f"one {k}") for k in range(10_000)]
+    other = [leaf(f"{k}" if k % 3 else f"other {k}") for k in range(10_000)]
+    started = time.monotonic()
+    score, same = extraction.matched(["", None, one], ["", None, [leaf("new"), *other]])
+    assert sorted(same) == sorted(str(k) for k in range(10_000) if k % 3) and score > 2 * 10_000
+    assert not extraction.matched(["", None, [leaf(f"a{k}") for k in range(10_000)]], ["", None, [leaf(f"b{k}") for k in range(9_000)]])[1]
+    assert time.monotonic() - started < 20
+
+
+@given(st.lists(st.sampled_from("abcde"), max_size=9), st.lists(st.sampled_from("abcde"), max_size=9))
+@settings(max_examples=200, deadline=None)
+def test_alignment_equals_a_search_of_all(x, y):
+    def best(i, j):
+        return 0 if i == len(x) or j == len(y) else max(best(i + 1, j), best(i, j + 1), 1 + (x[i] == y[j]) + best(i + 1, j + 1))
+
+    leaves = lambda texts: ["", None, [["#", text, []] for text in texts]]
+    score, same = extraction.matched(leaves(x), leaves(y))
+    assert score == 1 + best(0, 0)
+
+
 def test_deep_pages_and_missing_end_tags(spark):
     glossary = "<dl>" + "".join(f"<dt>Term {k}<dd>Meaning {k}" for k in range(600)) + "</dl>"
     cells = "<table>" + "".join(f"<tr><th>Row {k}<td>Cell {k}" for k in range(600)) + "</table>"
