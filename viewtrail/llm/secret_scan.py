@@ -39,6 +39,7 @@ NEEDS = {
 }
 ANY_CASE = {"assign"}
 FINDING = "struct<start: bigint, rule: int, end: bigint, kind: string>"
+LEDGER = f"blob binary, rules array<string>, findings array<{FINDING}>"
 
 
 def rule_names() -> list[str]:
@@ -57,6 +58,7 @@ def find_secrets(text: str, rules: set[str]) -> list[dict]:
     return sorted(found, key=lambda f: (f["start"], f["rule"]))
 
 
+
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     finding = pa.struct([("start", pa.int64()), ("rule", pa.int32()), ("end", pa.int64()), ("kind", pa.string())])
     for batch in batches:
@@ -82,9 +84,10 @@ def scan_versions(versions: DataFrame, ledger: str) -> DataFrame:
     rules = rule_names()
     blobs = versions.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("blob", F.unhex(F.sha2("text", 256)))
     path, system = filesystem_path(spark, ledger)
+    read_ledger = lambda: spark.read.schema(LEDGER).parquet(ledger)  # a stopped run may have left a folder without files
     every = F.array(*map(F.lit, rules))
     if system.exists(path):
-        seen = spark.read.parquet(ledger).groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("seen"))
+        seen = read_ledger().groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("seen"))
         wanted = (
             blobs.select("blob").distinct().join(seen, "blob", "left")
             .select("blob", F.array_except(every, F.coalesce("seen", F.array().cast("array<string>"))).alias("rules"))
@@ -95,12 +98,12 @@ def scan_versions(versions: DataFrame, ledger: str) -> DataFrame:
         unseen = blobs.select("blob", "text", every.alias("rules"))
     (
         unseen.dropDuplicates(["blob"]).select("blob", "text", "rules")
-        .mapInArrow(_scan, f"blob binary, rules array<string>, findings array<{FINDING}>")
+        .mapInArrow(_scan, LEDGER)
         .write.mode("append").parquet(ledger)
     )
     current = F.filter("findings", lambda f: F.array_contains("rules", F.get(every, f["rule"])))
     found = (
-        spark.read.parquet(ledger)
+        read_ledger()
         .select("blob", current.alias("findings"))
         .filter(F.size("findings") > 0)
         .groupBy("blob")
