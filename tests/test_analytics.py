@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from viewtrail.plans import activity
 from viewtrail.operators import activity as act
 from viewtrail.operators import navigation as nav
 from viewtrail.operators import visits
@@ -128,3 +129,9 @@ def test_return_model_learns_from_the_time_before_the_cut_only(spark):
     past = visits.return_probabilities(df.filter(F.col("ts_seconds") < cut), cut).collect()
     assert whole == pytest.approx({r.viewer: r.return_probability for r in past}, abs=1e-9)
     assert not any(r.returned for r in past)
+
+
+def test_sessions_read_the_log_once(spark, small_tables):
+    sessions = activity.viewer_sessions(spark, small_tables)
+    plan = sessions._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" not in plan and plan.count("Scan ExistingRDD") == 2  # both from the checkpoint

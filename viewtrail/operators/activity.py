@@ -169,7 +169,8 @@ def viewer_sessions(acc: DataFrame, gap_minutes: int = 30) -> DataFrame:
     more than a gap earlier. The accesses are aggregated once per (viewer,
     bucket, page) and those rows once more per (viewer, bucket); sessions are
     numbered on the latter, of which a viewer has at most (time span / gap)
-    however many accesses and pages it has, and joined back to the pages.
+    however many accesses and pages it has, and joined back to the pages. The first
+    aggregate is checkpointed, as both need it: the accesses are read once.
     """
     gap = gap_minutes * 60
     rows = acc.select("viewer", "page", "ts", "ts_seconds").withColumn(
@@ -181,7 +182,7 @@ def viewer_sessions(acc: DataFrame, gap_minutes: int = 30) -> DataFrame:
         F.min("ts").alias("_start"),
         F.max("ts").alias("_end"),
         F.count(F.lit(1)).alias("_n"),
-    )
+    ).checkpoint()
     buckets = per_page.groupBy("viewer", "_bucket").agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
     in_time = Window.partitionBy("viewer").orderBy("_bucket")
     pause = F.col("_lo") - F.lag("_hi").over(in_time)
