@@ -9,7 +9,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from viewtrail.plans import activity
 from viewtrail.operators import activity as act
 from viewtrail.operators import navigation as nav
 from viewtrail.operators import visits
@@ -132,6 +131,6 @@ def test_return_model_learns_from_the_time_before_the_cut_only(spark):
 
 
 def test_sessions_read_the_log_once(spark, small_tables):
-    sessions = activity.viewer_sessions(spark, small_tables)
+    sessions = plans.viewer_sessions(spark, small_tables)
     plan = sessions._jdf.queryExecution().executedPlan().toString()
     assert "FileScan" not in plan and plan.count("Scan ExistingRDD") == 2  # both from the checkpoint
