@@ -209,10 +209,11 @@ def repair_edits(conversations: DataFrame, *, chunk: int = CHUNK) -> DataFrame:
     edits = entered.mapInArrow(edited, "conv string, position bigint, edit string, roles array<string>")
     found = turns.select("conv", "position", "fault").join(edits, ["conv", "position"], "full")
     found = rows.drop("initial").join(found, ["conv", "position"], "right")
-    return found.select(
+    found = found.select(
         F.expr("cast(nullif(conv, '') as bigint)").alias("conv_id"), "position", "turn", "role", "text", "previous", "fault",
         F.coalesce("edit", F.lit("D")).alias("edit"), F.coalesce("roles", F.array().cast("array<string>")).alias("roles"),
     )
+    return saved(spark, found, "turn-edits")
 
 
 def repaired_turns(edits: DataFrame) -> DataFrame:
