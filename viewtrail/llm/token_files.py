@@ -37,10 +37,10 @@ FOOTER, FOOTER_SIZE = "<QQQ8s", 32
 NULL_ID = -(2**63)
 BLOCK_IDS = 65_536
 MANIFEST = "manifest"
-#: Words whose ids a task remembers; beyond it the memory starts afresh.
-KNOWN_WORDS = 300_000
-#: How byte-level tokenizers cut text into the pieces that they encode one by one.
-PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Words, and pieces of words, whose ids a task remembers; beyond it the memory starts afresh.
+KNOWN_WORDS, KNOWN_PIECES = 300_000, 100_000
+#: Longer ones, such as the lines of a script without spaces, are forgotten at once.
+LONGEST_KNOWN = 64
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -64,26 +64,19 @@ def unpack(data: bytes, bits: int, count: int) -> np.ndarray:
     return out.reshape(-1).view("<u4")
 
 
-def byte_letters() -> dict[int, str]:
-    """The character by which a byte-level vocabulary writes each byte: itself if printable, else one from 256 on."""
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in shown]
-    return {b: chr(256 + i) for i, b in enumerate(hidden)}
-
-
 class Encoder:
     """Ids of whole texts, as the tokenizer itself gives them, as uint32 bytes.
 
     Byte-level tokenizers cut a text before every single space that precedes
     a word, so the ids of a text are those of its words in turn, and each
-    distinct word needs encoding once, by the tokenizer's model. Texts with
+    distinct word needs encoding once. The tokenizer's own parts do that: one
+    cuts a word into pieces, the other gives a piece its ids. Texts with
     any other white space next to a space are encoded whole, and so are those
     with an added token, such as the end of a text, written out; so are all
     texts if the tokenizer is of another kind.
     """
 
     def __init__(self, definition: str):
-        import regex
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -93,31 +86,41 @@ class Encoder:
         self.added = [t["content"] for t in kind.get("added_tokens") or ()]
         cut = kind["pre_tokenizer"] or {}
         self.by_word = not kind["normalizer"] and cut.get("type") == "ByteLevel" and cut.get("use_regex") and not cut["add_prefix_space"]
-        self.cut, self.letters = regex.compile(PIECES).findall, byte_letters()
-        self.space = self.letters[ord(" ")]
+        if self.by_word:
+            self.cut = self.tokenizer.pre_tokenizer.pre_tokenize_str
+            self.space = self.cut(" ")[0][0]  # how the vocabulary writes a space
         self.known: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def _cut(self, text: str) -> bytes:
+        return b"".join([self._piece(piece) for piece, _ in self.cut(text)])
+
     def _word(self, word: str) -> bytes:
-        found = []
-        for piece in self.cut(word):
-            # A space and letters are a word of their own, so both share one memory.
-            memory, key = (self.known, piece[1:]) if piece[0] == " " and piece[1:].isalpha() else (self.pieces, piece)
-            ids = memory.get(key)
-            if ids is None:
-                ids = memory[key] = self._piece(piece)
-            found.append(ids)
-        return b"".join(found)
+        """Ids of a space and ``word``; it is plain where to cut letters from punctuation at their end."""
+        letters = word.rstrip(".,;:!?")
+        if not letters.isalpha():
+            return self._cut(" " + word)
+        ids = self.known.get(letters)
+        if ids is None:
+            ids = self.known[letters] = self._ids(self.space + letters) if letters.isascii() else self._cut(" " + letters)
+        return ids if letters == word else ids + self._piece(word[len(letters) :])
+
+    def _ids(self, piece: str) -> bytes:
+        """Ids of a piece as the vocabulary writes it."""
+        return array("I", [t.id for t in self.model.tokenize(piece)]).tobytes()
 
     def _piece(self, piece: str) -> bytes:
-        if piece.isascii() and piece.isprintable():  # every byte but the space is written as itself
-            written = piece.replace(" ", self.space)
-        else:
-            written = piece.encode("utf-8").decode("latin-1").translate(self.letters)
-        return array("I", [t.id for t in self.model.tokenize(written)]).tobytes()
+        ids = self.pieces.get(piece)
+        if ids is None:
+            ids = self._ids(piece)
+            if len(piece) <= LONGEST_KNOWN:
+                if len(self.pieces) >= KNOWN_PIECES:
+                    self.pieces.clear()
+                self.pieces[piece] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
         if not self.by_word or any(token in text for token in self.added):
@@ -134,14 +137,17 @@ class Encoder:
                 return self._whole(text)
             if len(known) + len(new) > KNOWN_WORDS:
                 known.clear()
-                self.pieces.clear()
                 new = set(words)
-            for word in new:  # plain letters are one piece, which `known` itself remembers
-                if word not in known:
-                    one_piece = word.isascii() and word.isalpha()
-                    known[word] = self._piece(" " + word) if one_piece else self._word(" " + word)
+            for word in new:
+                known[word] = self._word(word)
             rest = b"".join(map(known.__getitem__, words))
-        return self._word(first) + rest
+            if len(known) > KNOWN_WORDS:
+                known.clear()
+            for word in new:
+                if len(word) > LONGEST_KNOWN:
+                    known.pop(word, None)
+                    known.pop(word.rstrip(".,;:!?"), None)
+        return self._cut(first) + rest
 
 
 class _Writer:
