@@ -24,7 +24,7 @@ def test_archives_round_trip_in_url_order(spark, scratch_uri, monkeypatch):
     raw = warc.index_archives(spark, f"{scratch_uri}/w", ranges=3).collect()
     places = [(r.url_key, r.timestamp, r.page_id) for r in raw]
     assert places == sorted(places) and len(raw) == len(rows)
-    found = {r.page_id: r for r in warc.resolved(warc.index_archives(spark, f"{scratch_uri}/w")).collect()}
+    found = {r.page_id: r for r in raw}
     last = max(i for i, _, h, _ in rows if h == long)
     for page_id, _, html, _ in rows:
         body, row = (html or "").encode(), found[page_id]

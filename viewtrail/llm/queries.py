@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtrail.llm import conversations, decontaminate, extraction, language, merkle, mixing, near_duplicates, ranking, repeats, secret_scan, token_files, warc
-from viewtrail.llm.common import fresh_output_path, read_table, saved
+from viewtrail.llm.common import fresh_output_path, read_table
 
 
 def stored_tokens(docs: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages as web archives and list the captures read back from them, in order of URL and time."""
     path = fresh_output_path(spark, "archives")
     warc.write_archives(read_table(spark, folder, "pages"), path)
-    captures = warc.resolved(saved(spark, warc.index_archives(spark, path), "captures"))
+    captures = warc.index_archives(spark, path)
     first = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     return captures.select(*first, *[c for c in captures.columns if c not in first])
 

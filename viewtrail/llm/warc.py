@@ -1,7 +1,8 @@
 """Web archives (WARC) with an index of captures merged from sorted runs.
 
 Pages are written as gzip-compressed WARC records; a payload that another
-record already holds is written as a revisit of it. To index archives, every
+record already holds is written as a revisit of it, which keeps the headers
+of the page, and with them the payload's size and digest. To index archives, every
 file is read in one task, and its captures, sorted by URL key and time, form
 a run. Runs are merged like this: the key space is cut into ranges, and one
 task per range merges that range of all runs with a loser tree. More runs
@@ -93,14 +94,12 @@ def write_archives(pages: DataFrame, path: str, *, captured_at: str = "1970-01-0
         name, out = f"pages-{uuid.uuid4().hex}", None
         count = 0
         for batch in batches:
-            for page_id, url, date, digest, refers_to, html in zip(*(batch.column(i) for i in range(6))):
+            for page_id, url, date, digest, size, refers_to, html in zip(*(batch.column(i) for i in range(7))):
                 if out is None:
                     out = system.open_output_stream(f"{root}/.{name}")
+                block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % size.as_py()
                 if refers_to.as_py() is None:
-                    body = html.as_py().encode("utf-8", "surrogatepass")
-                    block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(body) + body
-                else:
-                    block = b"HTTP/1.1 200 OK\r\n\r\n"
+                    block += html.as_py().encode("utf-8", "surrogatepass")
                 kind = "response" if refers_to.as_py() is None else "revisit"
                 record = _record(kind, page_id.as_py(), url.as_py(), date.as_py(), digest.as_py(), refers_to.as_py(), block)
                 out.write(gzip.compress(record, 3, mtime=0))
@@ -112,7 +111,7 @@ def write_archives(pages: DataFrame, path: str, *, captured_at: str = "1970-01-0
 
     (
         payload.join(kept, "digest", "left")
-        .select("page_id", "url", "date", "digest", F.when(repeats, F.col("keeper")), F.when(~repeats, F.col("html")))
+        .select("page_id", "url", "date", "digest", F.octet_length("html"), F.when(repeats, F.col("keeper")), F.when(~repeats, F.col("html")))
         .mapInArrow(write, "file string, records bigint")
         .write.parquet(f"{path}/manifest")  # names the files of successful attempts only
     )
@@ -144,6 +143,15 @@ def _page(record_id: str | None) -> int | None:
     return int(digits) if digits else None
 
 
+def _payload(headers: dict[str, str], block: bytes) -> tuple[int | None, str]:
+    """Size and hex digest of a record's payload: of the stored bytes, or for a revisit as its headers state them."""
+    head, _, body = block.partition(b"\r\n\r\n")
+    if headers["WARC-Type"] != "revisit":
+        return len(body), hashlib.sha1(body).hexdigest()
+    size = re.search(rb"^content-length: *(\d+)", head, re.I | re.M)
+    return size and int(size[1]), base64.b32decode(headers["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
+
+
 def _place(row: dict) -> tuple:
     """Where a capture stands in the index."""
     return row["url_key"], row["timestamp"], -1 if row["page_id"] is None else row["page_id"]
@@ -210,8 +218,8 @@ def index_archives(spark: SparkSession, path: str, *, ranges: int | None = None)
     """All captures in the archives of ``path``, in order of URL key, time and page.
 
     Everything is read from the records themselves: payload sizes and digests
-    (lower-case hex SHA-1) are those of the stored bytes, and a revisit takes
-    both from the response it refers to. ``file``, ``offset`` and ``length``
+    (lower-case hex SHA-1) are those of the stored bytes; a revisit stores
+    none, and its headers state both. ``file``, ``offset`` and ``length``
     locate each record. Partitions follow each other in order.
     """
     work = fresh_output_path(spark, "capture-runs")
@@ -228,11 +236,10 @@ def index_archives(spark: SparkSession, path: str, *, ranges: int | None = None)
             rows = []
             with source.open_input_stream(f"{folder}/{name}", compression=None) as data:
                 for offset, length, headers, block in read_records(data):
-                    body, revisit = block.partition(b"\r\n\r\n")[2], headers["WARC-Type"] == "revisit"
-                    url = headers["WARC-Target-URI"]
+                    url, (size, digest) = headers["WARC-Target-URI"], _payload(headers, block)
                     rows.append({
                         "url_key": url_key(url), "timestamp": headers["WARC-Date"], "page_id": _page(headers["WARC-Record-ID"]), "url": url,
-                        "payload_bytes": None if revisit else len(body), "payload_digest": None if revisit else hashlib.sha1(body).hexdigest(),
+                        "payload_bytes": size, "payload_digest": digest,
                         "record_type": headers["WARC-Type"], "refers_to": _page(headers.get("WARC-Refers-To")),
                         "file": name, "offset": offset, "length": length,
                     })
@@ -280,16 +287,3 @@ def index_archives(spark: SparkSession, path: str, *, ranges: int | None = None)
         done = {r.job: r.run for r in jobs(groups).mapInArrow(merge_to_run, "job int, run string").collect()}
         runs = [[done[g * len(bounds) + k] for k in range(len(bounds))] for g in range(len(groups))]
     return jobs([runs] if runs else []).mapInArrow(merge, CAPTURE_SQL)
-
-
-def resolved(captures: DataFrame) -> DataFrame:
-    """``captures`` with the size and digest of what revisits refer to."""
-    stored = captures.filter("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to")).agg(
-        F.max("payload_bytes").alias("their_bytes"), F.max("payload_digest").alias("their_digest")
-    )
-    revisits = (
-        captures.filter("refers_to IS NOT NULL").join(stored, "refers_to", "left")
-        .withColumns({"payload_bytes": F.coalesce("payload_bytes", "their_bytes"), "payload_digest": F.coalesce("payload_digest", "their_digest")})
-        .select(captures.columns)
-    )
-    return captures.filter("refers_to IS NULL").union(revisits)
