@@ -19,11 +19,12 @@ LEAST_SCORE = 0.1
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in one of the languages that ``lang`` names; where it is null, it is filled in."""
-    found = docs.withColumn("_found", language.language_of(docs["text"], language.learn_profiles(docs)))
+    found = language.language_of(docs["text"], language.learn_profiles(docs)).alias("found")
+    told = docs.select(F.struct(*docs.columns).alias("row"), found)
     return (
-        found.filter((F.col("_found.lang_pred") != language.UNDETERMINED) & (F.col("_found.score") >= LEAST_SCORE))
-        .withColumn("lang", F.coalesce("lang", "_found.lang_pred"))
-        .select(docs.columns)
+        told.filter((F.col("found.lang_pred") != language.UNDETERMINED) & (F.col("found.score") >= LEAST_SCORE))
+        .select(F.col("row").withField("lang", F.coalesce("row.lang", "found.lang_pred")).alias("row"))
+        .select("row.*")
     )
 
 

@@ -193,5 +193,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, threshold: float = THRE
 def without_leaks(docs: DataFrame, benchmark: DataFrame, **how) -> DataFrame:
     """The rows of ``docs`` in which no benchmark item is found; those without a doc_id are told apart by their text."""
     key = row_key(docs, "text")
-    leaking = find_leaks(docs.select(key.alias("doc_id"), "text"), benchmark, **how).select(F.col("doc_id").alias("_key")).distinct()
-    return docs.withColumn("_key", key).join(leaking, "_key", "left_anti").select(docs.columns)
+    leaking = find_leaks(docs.select(key.alias("doc_id"), "text"), benchmark, **how).select(F.col("doc_id").alias("key")).distinct()
+    return docs.select(F.struct(*docs.columns).alias("row"), key.alias("key")).join(leaking, "key", "left_anti").select("row.*")

@@ -195,5 +195,6 @@ def mixed(docs: DataFrame, weights: DataFrame, **how) -> DataFrame:
     """
     key = row_key(docs, "text", "source")
     copies = mix(docs.select(key.alias("doc_id"), "text", "source"), weights, **how)
-    copies = copies.groupBy(F.col("doc_id").alias("_key")).agg(F.max("copies").cast("int").alias("_copies"))
-    return docs.withColumn("_key", key).join(copies.filter("_copies > 0"), "_key").withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).select(docs.columns)
+    copies = copies.groupBy(F.col("doc_id").alias("key")).agg(F.max("copies").cast("int").alias("copies")).filter("copies > 0")
+    taken = docs.select(F.struct(*docs.columns).alias("row"), key.alias("key")).join(copies, "key")
+    return taken.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")

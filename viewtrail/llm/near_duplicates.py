@@ -287,12 +287,20 @@ def link_documents(docs: DataFrame, *, threshold: float = THRESHOLD, tolerance:
 def one_of_each(docs: DataFrame, **how) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each class, the document with the smallest id.
 
-    Rows that repeat a kept doc_id and its text stay once. Rows without a
-    doc_id are documents of their own, which come after all others.
+    Rows that repeat both doc_id and text are one document and stay once. Of
+    different texts with one doc_id, one holds the id; the others, like rows without a
+    doc_id, are documents of their own, which come after all with an id. Rows with
+    neither id nor text all stay.
     """
-    key = row_key(docs, "text")
-    verdicts = link_documents(docs.select(key.alias("doc_id"), "text"), **how)
-    dropped = verdicts.filter("doc_id != class_id").select(F.col("doc_id").alias("_key")).distinct()
-    kept = docs.withColumn("_key", key).join(dropped, "_key", "left_anti")
-    copied = F.col("doc_id").isNull() & F.coalesce(F.col("text") != "", F.lit(False))
-    return kept.filter(~copied).union(kept.filter(copied).dropDuplicates(["_key"])).select(docs.columns)
+    own, text = row_key(docs, "text"), F.xxhash64("text")
+    rows = docs.select(own.alias("id"), text.alias("hash"))
+    repeated = rows.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.min("hash").alias("holder")).filter("n > 1")
+    repeated = saved(docs.sparkSession, repeated.select("id", "holder"), "repeated-ids")
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), own.alias("id"), text.alias("hash")).join(repeated, "id", "left")
+    later = F.xxhash64("id", "hash").bitwiseAND(F.lit(2**62 - 1)) + F.lit(2**62)
+    again = F.col("holder").isNotNull() & (F.col("row.doc_id").isNotNull() | F.coalesce(F.col("row.text") != "", F.lit(False)))
+    keyed = keyed.select("row", F.when(F.col("hash") != F.col("holder"), later).otherwise(F.col("id")).alias("key"), again.alias("again"))
+    verdicts = link_documents(keyed.select(F.col("key").alias("doc_id"), "row.text"), **how)
+    dropped = verdicts.filter("doc_id != class_id").select(F.col("doc_id").alias("key")).distinct()
+    kept = keyed.join(dropped, "key", "left_anti")
+    return kept.filter("NOT again").union(kept.filter("again").dropDuplicates(["key"])).select("row.*")
