@@ -86,6 +86,29 @@ def test_page_rank_matches_dense_power_iteration(spark, accesses):
         assert abs(got[page] - score[i]) <= 1e-4 * score[i]
 
 
+def test_page_rank_of_a_hub_in_parts_shuffles_scores_only(spark, monkeypatch):
+    edges = spark.createDataFrame([("hub", f"p{i}", 1 + i % 3) for i in range(40)] + [("p1", "hub", 2)], "from_page string, to_page string, transitions bigint")
+    whole = {r.page: r.score for r in nav.page_transition_rank(edges).collect()}
+    monkeypatch.setattr(nav, "EDGES_A_PART", 7)
+    cut = {r.page: r.score for r in nav.page_transition_rank(edges).collect()}
+    assert cut.keys() == whole.keys() and all(abs(cut[p] - whole[p]) < 1e-5 * whole[p] for p in whole)
+
+    weights = edges.withColumnRenamed("transitions", "w")
+    links = nav.stored_links(weights, weights.groupBy("from_page").agg(F.sum("w").alias("total"), F.lit(3).alias("parts")))
+    assert links.filter("from_page = 'hub'").select("part").distinct().count() == 3
+    scores = weights.select(F.col("from_page").alias("page"), F.lit(3).alias("parts"), F.lit(0.1).alias("score")).distinct()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more scores than may be broadcast
+    try:
+        plan = nav.incoming(links, scores)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    join = plan[plan.index("SortMergeJoin") :].splitlines()
+    left = [line for line in join[1:] if "+- " in line or ":- " in line]
+    stored = next(k for k, line in enumerate(left) if "ExistingRDD" in line)
+    assert not any("Exchange" in line or "Sort" in line for line in left[:stored]), plan
+
+
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
 def test_next_page_model_beats_the_most_frequent_page(spark, data_dir, size):
     steps = act.transitions(plans.accesses(spark, os.path.join(data_dir, size))).cache()

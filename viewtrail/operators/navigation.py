@@ -11,6 +11,39 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Edges of one page that lie together; a page with more of them is cut into parts.
+EDGES_A_PART = 100_000
+
+
+def stored_links(weights: DataFrame, out: DataFrame) -> DataFrame:
+    """Edges (from_page, part, to_page, p) kept where their page's score will be sent, sorted for the join.
+
+    ``weights`` holds (from_page, to_page, w), ``out`` each page's total weight (total) and number of parts.
+    """
+    conf = weights.sparkSession.conf
+    part = F.pmod(F.xxhash64("to_page"), F.col("parts")).cast("int")
+    links = (
+        weights.join(out, "from_page")
+        .select("from_page", part.alias("part"), "to_page", (F.col("w") / F.col("total")).alias("p"))
+        .checkpoint()
+    )
+    adaptive = conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan does not pass on how its rows lie
+    try:
+        partitions = int(conf.get("spark.sql.shuffle.partitions"))
+        return links.repartition(partitions, "from_page", "part").sortWithinPartitions("from_page", "part").checkpoint()
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def incoming(links: DataFrame, scores: DataFrame) -> DataFrame:
+    """What each page receives (to_page, inflow) from ``scores`` (page, parts, score); ``links`` stay where they are."""
+    sent = scores.filter("parts > 0").select(
+        F.col("page").alias("from_page"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "score"
+    )
+    return links.join(sent, ["from_page", "part"]).groupBy("to_page").agg(F.sum(F.col("score") * F.col("p")).alias("inflow"))
+
+
 def page_transition_rank(
     edges: DataFrame,
     damping: float = 0.85,
@@ -22,8 +55,9 @@ def page_transition_rank(
 
     score(b) = (1-d)/P + d * (sum_a score(a) * w(a,b) / W(a) + sum over
     pages a without outgoing edges of score(a) / P); scores sum to 1.
-    Power iteration on DataFrames: each step joins the scores to the
-    normalised edges and aggregates by target page. Scores are checkpointed
+    Power iteration on DataFrames: each step sends the scores to the
+    normalised edges, which were partitioned by page once, and aggregates by
+    target page, so only scores are shuffled. Scores are checkpointed
     after every step, so each step's plan stays small, and every
     ``check_every`` steps the largest relative change is read; iteration
     stops once it is below ``tolerance``. The error left after a step whose
@@ -33,53 +67,40 @@ def page_transition_rank(
     """
     spark = edges.sparkSession
     weights = edges.groupBy("from_page", "to_page").agg(F.sum("transitions").alias("w"))
-    out_weight = weights.groupBy("from_page").agg(F.sum("w").alias("_W"))
-    links = (
-        weights.join(out_weight, "from_page")
-        .select("from_page", "to_page", (F.col("w") / F.col("_W")).alias("p"))
-        .checkpoint()
+    weights = weights.checkpoint()
+    out = weights.groupBy("from_page").agg(
+        F.sum("w").alias("total"), F.ceil(F.count(F.lit(1)) / EDGES_A_PART).cast("int").alias("parts")
     )
+    links = stored_links(weights, out)
     nodes = (
         weights.select(F.col("from_page").alias("page"))
         .union(weights.select(F.col("to_page").alias("page")))
         .distinct()
-        .join(out_weight.withColumnRenamed("from_page", "page"), "page", "left")
-        .select("page", F.col("_W").isNull().alias("dangling"))
+        .join(out.withColumnRenamed("from_page", "page"), "page", "left")
+        .select("page", F.coalesce("parts", F.lit(0)).alias("parts"))
         .checkpoint()
     )
     count = nodes.count()
     if count == 0:
         return spark.createDataFrame([], "page string, score double")
     base = (1.0 - damping) / count
-    scores = nodes.select("page", "dangling", F.lit(1.0 / count).alias("score")).checkpoint()
+    scores = nodes.select("page", "parts", F.lit(1.0 / count).alias("score")).checkpoint()
 
     for step in range(1, max_iterations + 1):
         dangling_mass = (
-            scores.filter("dangling").select(F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
-        )
-        flow = (
-            links.join(scores.select(F.col("page").alias("from_page"), "score"), "from_page")
-            .groupBy("to_page")
-            .agg(F.sum(F.col("score") * F.col("p")).alias("_in"))
+            scores.filter("parts = 0").select(F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
         )
+        received = F.coalesce(F.col("inflow"), F.lit(0.0)) + dangling_mass / count
         updated = (
-            scores.select("page", "dangling", F.col("score").alias("_old"))
-            .join(flow.withColumnRenamed("to_page", "page"), "page", "left")
-            .select(
-                "page",
-                "dangling",
-                "_old",
-                (
-                    F.lit(base)
-                    + F.lit(damping) * (F.coalesce(F.col("_in"), F.lit(0.0)) + dangling_mass / count)
-                ).alias("score"),
-            )
+            scores.withColumnRenamed("score", "before")
+            .join(incoming(links, scores).withColumnRenamed("to_page", "page"), "page", "left")
+            .select("page", "parts", "before", (F.lit(base) + F.lit(damping) * received).alias("score"))
             .checkpoint()
         )
-        scores = updated.select("page", "dangling", "score")
+        scores = updated.select("page", "parts", "score")
         if step % check_every == 0:
             change = updated.select(
-                F.max(F.abs(F.col("score") - F.col("_old")) / F.col("score"))
+                F.max(F.abs(F.col("score") - F.col("before")) / F.col("score"))
             ).first()[0]
             if change is not None and change < tolerance:
                 return scores.select("page", "score")
