@@ -88,6 +88,12 @@ def test_parse_logs_drops_only_unparsed_lines(spark):
     assert rec.parse_logs(df).count() == 2 * sum(1 for _, w in GRAMMAR if w is not None)
 
 
+def test_filters_on_fields_do_not_check_the_line_again(spark):
+    parsed = rec.parse_logs(spark.range(1).selectExpr("cast(id as string) as value"))
+    plan = parsed.filter(~clock.is_calendar_time(F.col("date"))).select("date")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") == plan.count("instr(") == 1
+
+
 def test_viewer_page_query_status(spark):
     rows = [(PLAIN.format(p.format(K=K)),) for p, *_ in PATHS]
     got = rec.parse_records(spark.createDataFrame(rows, "value string")).collect()
