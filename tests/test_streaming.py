@@ -79,6 +79,19 @@ def test_dedup_stream_keeps_first_delivery(spark, scratch):
     assert got == [(0, early), (1, early), (2, early)]
 
 
+def test_dedup_stream_takes_many_positions_at_a_time(spark, scratch):
+    # Made-up deliveries: every position twice in a batch, and again in the next one.
+    copies = spark.range(120_000).selectExpr("'f' as source_file", "id % 60000 as byte_offset", "string(id) as value", "timestamp_ntz'2012-08-02' - make_dt_interval(0, 0, 0, id) as landed_at")
+    for batch in range(2):
+        copies.coalesce(1).write.parquet(f"{scratch}/in/b{batch}")
+    query = jobs.dedup_lines_stream(spark, f"{scratch}/in/*", f"{scratch}/out", f"{scratch}/ckpt", files_per_batch=1)
+    query.awaitTermination()
+    # Spark's own operator keeps the positions; one that calls Python for each has another name.
+    assert [state["operatorName"] for state in query.lastProgress["stateOperators"]] == ["dedupe"]
+    got = spark.read.schema(jobs.FIRST_DELIVERY_SCHEMA).parquet(f"{scratch}/out")
+    assert got.count() == 60_000 and got.filter("bigint(value) != byte_offset + 60000").count() == 0
+
+
 def test_every_access_sink_is_exactly_once(spark, scratch):
     batches = _made_up_batches()
     _land(spark, scratch, batches)
