@@ -46,6 +46,15 @@ def test_only_ids_change(spark):
     assert (new, null, empty) == (want, None, "")
 
 
+def test_an_account_named_often_costs_one_pseudonym(spark, monkeypatch):
+    # Each call gives another text, so equal ones come from one call.
+    monkeypatch.setattr(accounts, "pseudonym_of", lambda account, secret: F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID")))
+    text = "opensocial_owner_id=7&opensocial_viewer_id=7&opensocial_viewer_id=8"
+    found = spark.createDataFrame([(text,)], "t string").select(accounts.with_pseudonyms(F.col("t"), "k")).first()[0]
+    first, again, other = (part.split("=")[1] for part in found.split("&"))
+    assert first == again != other
+
+
 def test_shared_logs_keep_their_statistics(spark, odd_tables):
     lines = applog_lines(spark, odd_tables)
     shared = privacy.pseudonymous_logs(lines, "a secret").persist()

@@ -13,8 +13,9 @@ import hashlib
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: The digits of an id: a whole run of them right after a key and its equals sign.
-ID_PATTERN = r"(?<=opensocial_(?:viewer|owner)_id(?:=|%3D|%3d))[0-9]++"
+#: The digits of an id: a whole run of them right after a key and its equals sign. Looking
+#: for a digit first spares the look back at every other character.
+ID_PATTERN = r"(?=[0-9])(?<=opensocial_(?:viewer|owner)_id(?:=|%3D|%3d))[0-9]++"
 
 #: Ids are numbers of 31 bits, without 0. They are taken apart into 16 and 15 bits.
 HIGH, LOW = 0xFFFF, 0x7FFF
@@ -63,7 +64,8 @@ def pseudonym_of(account: Column, secret: str) -> Column:
 def with_pseudonyms(text: Column, secret: str) -> Column:
     """The text with every account id in it replaced by its pseudonym, and all else as it was.
 
-    Digits that are no id (0, or beyond 2147483647) stay.
+    Digits that are no id (0, or beyond 2147483647) stay. A line mostly names the same
+    account several times, so each pseudonym is made once a text.
     """
     between = F.split(text, ID_PATTERN, -1)
     digits = F.regexp_extract_all(text, F.lit(ID_PATTERN), F.lit(0))
@@ -72,5 +74,10 @@ def with_pseudonyms(text: Column, secret: str) -> Column:
         account = run.try_cast("int")
         return F.when(account > 0, pseudonym_of(account, secret).cast("string")).otherwise(run)
 
-    pieces = F.zip_with(between, F.transform(digits, replaced), lambda before, new: F.concat(before, F.coalesce(new, F.lit(""))))
-    return F.array_join(pieces, "")
+    def rewritten(found: Column) -> Column:
+        own = F.array_distinct(found)
+        new = F.map_from_arrays(own, F.transform(own, replaced))
+        join = lambda new: F.array_join(F.zip_with(between, found, lambda before, run: F.concat(before, F.coalesce(new[run], F.lit("")))), "")
+        return F.transform(F.array(new), join)[0]
+
+    return F.transform(F.array(digits), rewritten)[0]
