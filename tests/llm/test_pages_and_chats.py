@@ -114,6 +114,21 @@ def test_alignment_equals_a_search_of_all(x, y):
     assert score == 1 + best(0, 0)
 
 
+def _branch(children):
+    return st.tuples(st.sampled_from(["p", "div"]), st.none(), st.lists(children, max_size=5)).map(list)
+
+
+TREES = st.lists(st.recursive(st.sampled_from("abcde").map(lambda text: ["#", text, []]), _branch, max_leaves=12), max_size=6).map(lambda below: ["", None, below])
+
+
+@given(TREES, TREES)
+@settings(max_examples=200, deadline=None)
+def test_long_lists_align_like_short_ones(one, other):
+    by_rows = type("ByRows", (extraction.Matching,), {"PAIRS": 0})
+    (score, same), (want, texts) = by_rows(one, other).best(one, other), extraction.matched(one, other)
+    assert (score, sorted(same)) == (want, sorted(texts))
+
+
 def test_deep_pages_and_missing_end_tags(spark):
     glossary = "<dl>" + "".join(f"<dt>Term {k}<dd>Meaning {k}" for k in range(600)) + "</dl>"
     cells = "<table>" + "".join(f"<tr><th>Row {k}<td>Cell {k}" for k in range(600)) + "</table>"

@@ -14,10 +14,11 @@ from __future__ import annotations
 
 import html as references
 import re
-from bisect import bisect_left
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Generator, Iterator
+from math import isqrt
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -211,20 +212,24 @@ class Matching:
 
     A pair of nodes counts 1, and equal text 1 more. Equal subtrees are told by
     their hashes and never looked into, and neither are equal children at the ends of two
-    lists compared; both belong to a best alignment. What is left of very long lists is
-    cut where children occur once in each, and then paired by place.
+    lists compared; both belong to a best alignment. Long lists get the same alignment as
+    short ones, a row of scores at a time.
     """
 
-    #: Pairs of children compared at once.
+    #: Lists with more pairs of children than this are aligned by rows; only speed and memory depend on it.
     PAIRS = 250_000
 
     def __init__(self, a: Node, b: Node):
         self.known: dict[int, tuple[int, int]] = {}  # by node: hash and score of the subtree
+        self.bare: list[Node] = []  # held, as nodes are known by their id
         for root in (a, b):
-            for _, node in reversed(list(walk(root))):
-                below = [self.known[id(child)] for child in node[2]]
-                score = 1 + (node[1] is not None) + sum(k[1] for k in below)
-                self.known[id(node)] = hash((node[0], node[1], *(k[0] for k in below))), score
+            self._know(root)
+
+    def _know(self, root: Node) -> None:
+        for _, node in reversed(list(walk(root))):
+            below = [self.known[id(child)] for child in node[2]]
+            score = 1 + (node[1] is not None) + sum(k[1] for k in below)
+            self.known[id(node)] = hash((node[0], node[1], *(k[0] for k in below))), score
 
     def _alone(self, a: Node, b: Node) -> tuple[int, list[str]] | None:
         """The match of two nodes that need no look at their children."""
@@ -253,9 +258,8 @@ class Matching:
         score, same = 1, []
         for x, y in self._stretches(a[2], b[2]):
             if len(x) * len(y) > self.PAIRS:
-                for pair in zip(x, y):
-                    found = self._alone(*pair) or (yield pair)
-                    score, same = score + found[0], same + found[1]
+                found = yield from self._by_rows(x, y)
+                score, same = score + found[0], same + found[1]
                 continue
             best = [[0] * (len(y) + 1)]
             pair = {}
@@ -278,6 +282,88 @@ class Matching:
                     same = same + pair[i, j][1]
         return score, same
 
+    def _by_rows(self, x: list[Node], y: list[Node]) -> Generator[tuple[Node, Node], tuple[int, list[str]], tuple[int, list[str]]]:
+        """The best alignment of two long lists.
+
+        Children are told apart only by what can matter: their elements, and texts that occur in
+        both lists. Two that share no text match as their elements do, which is found
+        once for all of the same build. Of the scores, every so many rows are kept, and
+        the rows between them made again on the way back.
+        """
+        texts = [{node[1] for child in nodes for _, node in walk(child) if node[1] is not None} for nodes in (x, y)]
+        common = texts[0] & texts[1]
+        (kinds_x, first_x, build_x, bare_x, _), (kinds_y, first_y, build_y, bare_y, holders) = (self._kinds(nodes, common, side) for side, nodes in enumerate((x, y)))
+        plain = np.zeros((len(bare_x), len(bare_y)), np.int64)
+        for i, one in enumerate(bare_x):
+            for j, other in enumerate(bare_y):
+                plain[i, j] = (self._alone(one, other) or (yield one, other))[0]
+        shared: list[dict[int, tuple[int, list[str]]]] = []
+        for one in first_x:
+            shared.append({})
+            for k in {k for _, node in walk(one) if node[1] in common for k in holders[node[1]]}:
+                shared[-1][k] = self._alone(one, first_y[k]) or (yield one, first_y[k])
+
+        def following(above: np.ndarray, i: int) -> np.ndarray:
+            kind = kinds_x[i]
+            scores = plain[build_x[kind]][build_y]
+            for k, found in shared[kind].items():
+                scores[k] = found[0]
+            row = above.copy()
+            row[1:] = np.maximum(above[1:], above[:-1] + scores[kinds_y])
+            return np.maximum.accumulate(row)
+
+        step = isqrt(len(x)) + 1
+        row, kept = np.zeros(len(y) + 1, np.int64), []
+        for i in range(len(x)):
+            if i % step == 0:
+                kept.append(row)
+            row = following(row, i)
+        same: list[str] = []
+        i, j = len(x), len(y)
+        for start in reversed(range(0, len(x), step)):
+            rows = [kept.pop()]
+            for k in range(start, i):
+                rows.append(following(rows[-1], k))
+            while i > start and j:
+                if rows[i - start][j] == rows[i - start - 1][j]:
+                    i -= 1
+                elif rows[i - start][j] == rows[i - start][j - 1]:
+                    j -= 1
+                else:
+                    i, j = i - 1, j - 1
+                    same += shared[kinds_x[i]].get(kinds_y[j], (0, []))[1]
+            if not j:
+                break
+        return int(row[-1]), same
+
+    def _kinds(self, nodes: list[Node], common: set[str], side: int) -> tuple[np.ndarray, list[Node], np.ndarray, list[Node], dict[str, set[int]]]:
+        """Each node's kind, the first node and the build of each kind, a tree without texts for each build, and the kinds that hold a common text."""
+        kinds: dict[int, int] = {}
+        builds: dict[int, int] = {}
+        of_node, first, of_kind, bare = [], [], [], []
+        holders = defaultdict(set)
+        for child in nodes:
+            prints: dict[int, tuple[int, int]] = {}
+            for _, node in reversed(list(walk(child))):
+                below = [prints[id(c)] for c in node[2]]
+                text = node[1] if node[1] in common else node[1] is not None
+                prints[id(node)] = hash((node[0], text, *(p[0] for p in below))), hash((node[0], node[1] is not None, *(p[1] for p in below)))
+            kind, build = prints[id(child)]
+            if kind not in kinds:
+                kinds[kind] = len(kinds)
+                first.append(child)
+                if build not in builds:
+                    builds[build] = len(builds)
+                    bare.append(_without_texts(child, f"\n{side}"))
+                    self._know(bare[-1])
+                of_kind.append(builds[build])
+                for _, node in walk(child):
+                    if node[1] in common:
+                        holders[node[1]].add(kinds[kind])
+            of_node.append(kinds[kind])
+        self.bare += bare
+        return np.array(of_node), first, np.array(of_kind), bare, holders
+
     def _stretches(self, x: list[Node], y: list[Node]) -> Iterator[tuple[list[Node], list[Node]]]:
         """Parts of two lists of children to align with each other; equal children come as pairs."""
         prints = [[self.known[id(node)][0] for node in nodes] for nodes in (x, y)]
@@ -288,31 +374,17 @@ class Matching:
         while start < min(ends) and prints[0][ends[0] - 1] == prints[1][ends[1] - 1]:
             ends = [end - 1 for end in ends]
             yield [x[ends[0]]], [y[ends[1]]]
-        at = [start, start]
-        if (ends[0] - start) * (ends[1] - start) > self.PAIRS:
-            once = [{p for p, n in Counter(own[start:end]).items() if n == 1} for own, end in zip(prints, ends)]
-            places = {p: j for j, p in enumerate(prints[1][: ends[1]]) if j >= start and p in once[0] & once[1]}
-            for i, j in in_order([(i, places[p]) for i, p in enumerate(prints[0][: ends[0]]) if i >= start and p in places]):
-                yield x[at[0] : i], y[at[1] : j]
-                yield [x[i]], [y[j]]
-                at = [i + 1, j + 1]
-        yield x[at[0] : ends[0]], y[at[1] : ends[1]]
-
-
-def in_order(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The longest part of ``pairs``, whose first numbers ascend, in which the second ones ascend too."""
-    tops: list[int] = []  # the smallest last number of an ascending part of each length
-    holders: list[int] = []
-    before: list[int | None] = []
-    for k, (_, j) in enumerate(pairs):
-        at = bisect_left(tops, j)
-        before.append(holders[at - 1] if at else None)
-        tops[at : at + 1], holders[at : at + 1] = [j], [k]
-    found, k = [], holders[-1] if holders else None
-    while k is not None:
-        found.append(pairs[k])
-        k = before[k]
-    return found[::-1]
+        yield x[start : ends[0]], y[start : ends[1]]
+
+
+def _without_texts(root: Node, text: str) -> Node:
+    """A copy of the tree with ``text``, which no page holds, in place of every text."""
+    path: list[Node] = [["", None, []]]
+    for depth, node in walk(root):
+        del path[depth + 1 :]
+        path.append([node[0], None if node[1] is None else text, []])
+        path[-2][2].append(path[-1])
+    return path[0][2][0]
 
 
 def matched(a: Node, b: Node) -> tuple[int, list[str]]:
