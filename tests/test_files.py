@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bz2
 import glob
 import gzip
 import os
@@ -66,6 +67,29 @@ def test_read_logs_reads_folders_of_folders(spark, scratch):
         textlogs.read_logs(spark, f"{scratch}/logs/nomatch*").collect()
 
 
+def test_read_logs_reads_small_files_together(spark, scratch):
+    # Made-up lines: more folders and files than Spark lists without a job; a large and a packed file, and many empty ones.
+    for i in range(40):
+        os.makedirs(f"{scratch}/logs/d{i}")
+        _write(f"{scratch}/logs/d{i}/a.log", f"line {i}\r\n\n".encode())
+    for i in range(2000):
+        _write(f"{scratch}/logs/f{i}.log", b"")
+    _write(f"{scratch}/logs/large [1] {{a}}*+%20.log", b"\xef\xbb\xbf" + b"0123456 89\r" * 500_000)
+    with bz2.open(f"{scratch}/logs/d1/b.log.bz2", "wb") as file:
+        file.write(b"packed\n")
+    for path in (f"{scratch}/logs", f"{scratch}/logs/*"):
+        lines = textlogs.read_log_files(spark, path)
+        assert lines.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism + 10
+        found = {(os.path.basename(r.source_file), r.value): r["count"] for r in lines.groupBy("source_file", "value").count().collect()}
+        assert found.pop(("large [1] {a}*+%20.log", "0123456 89")) == 500_000
+        assert found.pop(("b.log.bz2", "packed")) == 1
+        assert found == {("a.log", f"line {i}"): 1 for i in range(40)} | {("a.log", ""): 1}
+    os.makedirs(f"{scratch}/empty/_x")
+    for nothing in (f"{scratch}/empty/*", f"{scratch}/logs/f1.log/*", f"{scratch}/none/*"):
+        with pytest.raises(AnalysisException):
+            textlogs.read_logs(spark, nothing)
+
+
 def test_read_logs_missing_path_is_an_error(spark, scratch):
     with pytest.raises(Exception):
         textlogs.read_logs(spark, f"{scratch}/missing.log").collect()
