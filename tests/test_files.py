@@ -67,7 +67,7 @@ def test_read_logs_reads_folders_of_folders(spark, scratch):
         textlogs.read_logs(spark, f"{scratch}/logs/nomatch*").collect()
 
 
-def test_read_logs_reads_small_files_together(spark, scratch):
+def test_read_logs_lists_a_tree_without_jobs_and_reads_small_files_together(spark, scratch):
     # Made-up lines: more folders and files than Spark lists without a job; a large and a packed file, and many empty ones.
     for i in range(40):
         os.makedirs(f"{scratch}/logs/d{i}")
@@ -77,8 +77,12 @@ def test_read_logs_reads_small_files_together(spark, scratch):
     _write(f"{scratch}/logs/large [1] {{a}}*+%20.log", b"\xef\xbb\xbf" + b"0123456 89\r" * 500_000)
     with bz2.open(f"{scratch}/logs/d1/b.log.bz2", "wb") as file:
         file.write(b"packed\n")
+    sc = spark.sparkContext
     for path in (f"{scratch}/logs", f"{scratch}/logs/*"):
+        sc.setJobGroup(path, "reading")
         lines = textlogs.read_log_files(spark, path)
+        assert len(sc.statusTracker().getJobIdsForGroup(path)) <= 1
+        sc.setJobGroup("", "")
         assert lines.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism + 10
         found = {(os.path.basename(r.source_file), r.value): r["count"] for r in lines.groupBy("source_file", "value").count().collect()}
         assert found.pop(("large [1] {a}*+%20.log", "0123456 89")) == 500_000
