@@ -190,6 +190,20 @@ def test_incremental_batches_count_each_position_once(spark, scratch):
     assert incremental.processed_positions(spark, state).distinct().count() == 8
 
 
+def test_incremental_batches_keep_no_raw_lines(spark, scratch, monkeypatch):
+    # Made-up lines whose user agent is most of their text, and one that does not parse.
+    line = 'w001 2012-08-01 10:00:0{} - "GET /p{}?opensocial_viewer_id=1" 200 5 "-" "' + "UA" * 20_000 + '"'
+    rows = [("f", i, line.format(i, i)) for i in range(8)] + [("f", 8, "broken line")]
+    batch = spark.createDataFrame(rows, "source_file string, byte_offset long, value string")
+    kept = []
+    checkpoint = type(batch).checkpoint
+    monkeypatch.setattr(type(batch), "checkpoint", lambda df, *a, **k: kept.append(checkpoint(df, *a, **k)) or kept[-1])
+    incremental.process_batch(spark, batch, f"{scratch}/state", 2)
+    assert kept and all(len(str(row)) < 1000 for df in kept for row in df.collect())
+    assert [r.page for r in incremental.current_documents(spark, f"{scratch}/state").orderBy("rank").collect()] == ["/p7", "/p6"]
+    assert incremental.processed_positions(spark, f"{scratch}/state").count() == 9
+
+
 def test_checked_document_reader(spark, scratch):
     # Made-up JSON lines: good documents, a missing query, text and wide viewers, junk.
     lines = [

@@ -58,12 +58,14 @@ def process_batch(spark: SparkSession, batch: DataFrame, state_dir: str, n: int
     """Merge one batch of delivered lines (source_file, byte_offset, value) into the state.
 
     Lines whose position was consumed before, or repeats within the batch,
-    are skipped. Returns the folder of the published run.
+    are skipped. Lines are parsed first, so only the columns of a document are
+    shuffled and kept, and not the line. Returns the folder of the published run.
     """
-    once = batch.groupBy(*POSITION).agg(F.min("value").alias("value"))
-    fresh = once.join(changes.read_table(spark, state_dir, PROCESSED, touching=batch), POSITION, "left_anti")
-    recs = parse_records(fresh, "value", keep=POSITION).checkpoint()
-    new_docs = recs.filter(F.col("status") == "ok").select("viewer", "date", "page", "query")
+    lines = parse_records(batch, "value", keep=POSITION)
+    access = F.when(F.col("status") == "ok", F.struct("ts_seconds", *hist.DOCUMENT_FIELDS))
+    once = lines.groupBy(*POSITION).agg(F.min(access).alias("_access"))
+    fresh = once.join(changes.read_table(spark, state_dir, PROCESSED, touching=batch), POSITION, "left_anti").checkpoint()
+    new_docs = fresh.filter(F.col("_access").isNotNull()).select("_access.*").select(*hist.DOCUMENT_FIELDS)
     kept = changes.read_table(spark, state_dir, DOCUMENTS, touching=new_docs).select("viewer", "date", "page", "query")
     pool = kept.unionByName(new_docs).select(
         "viewer",
@@ -74,4 +76,4 @@ def process_batch(spark: SparkSession, batch: DataFrame, state_dir: str, n: int
     )
     ranked = hist.last_accesses_ranked(pool, n)
     number = changes.last_batch(spark, state_dir) + 1
-    return changes.publish(spark, state_dir, number, [(DOCUMENTS, ranked), (PROCESSED, recs.select(*POSITION))])
+    return changes.publish(spark, state_dir, number, [(DOCUMENTS, ranked), (PROCESSED, fresh.select(*POSITION))])
