@@ -47,6 +47,23 @@ def test_stream_last_access_equals_batch_and_survives_restart(spark, scratch):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+def test_stream_last_access_spreads_a_large_file_over_tasks(spark, scratch, monkeypatch):
+    landed = dt.datetime(2012, 8, 2)
+    # Made-up deliveries in a single file, which one task reads.
+    _land(spark, scratch, [[("f", i, LINE.format(h=1, t="10:00:00", i=i, v=7), landed) for i in range(4000)]])
+    largest, ranked = [], hist.last_accesses_ranked
+
+    def watched(rows, n):
+        sizes = rows.groupBy(F.spark_partition_id()).count()
+        largest.append(sizes.agg(F.max("count")).first()[0])
+        return ranked(rows, n)
+
+    monkeypatch.setattr(hist, "last_accesses_ranked", watched)
+    jobs.last_access_stream(spark, f"{scratch}/in/*", f"{scratch}/out", f"{scratch}/ckpt", 3).awaitTermination()
+    assert largest and max(largest) < 2000
+    assert jobs.latest_table(spark, f"{scratch}/out", "documents", jobs.RANKED_SCHEMA).count() == 3
+
+
 def test_watermark_drops_only_late_hours(spark, scratch):
     landed = dt.datetime(2012, 8, 2)
     on_time = [("f", i, LINE.format(h=1, t=f"1{i}:00:00", i=i, v=5), landed) for i in range(5)]
