@@ -46,3 +46,14 @@ def test_a_small_batch_writes_and_reads_only_what_it_touches(spark, scratch):
     assert scans and all("PartitionFilters: [isnotnull(_bucket" in line for line in scans)
     assert touched.collect() == [(7, "new")]
     assert len(os.listdir(f"{run}/t")) <= 3
+
+
+def test_the_keys_of_a_batch_are_joined_once_for_all_runs(spark, scratch):
+    table = changes.Table("t", SCHEMA, ["key"])
+    for batch in range(3):
+        changes.publish(spark, f"{scratch}/t", batch, [(table, spark.createDataFrame([(batch, "a"), (9, f"{batch}")], SCHEMA))])
+    assert len(changes.live_runs(spark, f"{scratch}/t")) == 2
+    asked = spark.createDataFrame([(9, "x"), (9, "y"), (None, "z")], SCHEMA)
+    touched = changes.read_table(spark, f"{scratch}/t", table, touching=asked)
+    assert touched._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+    assert touched.collect() == [(9, "2")]

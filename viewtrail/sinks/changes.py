@@ -64,9 +64,14 @@ def last_batch(spark: SparkSession, target: str) -> int:
     return runs[0].last if runs else -1
 
 
-def _newest(parts: list[DataFrame], table: Table) -> DataFrame:
-    """All rows of ``parts`` (with ``_run``), or the newest of each key."""
+def _newest(parts: list[DataFrame], table: Table, keys: DataFrame | None = None) -> DataFrame:
+    """All rows of ``parts`` (with ``_run``), or the newest of each key; with ``keys`` (distinct), only of those.
+
+    It is an inner join, as Spark repeats a semi join for every part, and a task then holds the keys as often.
+    """
     rows = reduce(DataFrame.unionByName, parts)
+    if keys is not None:
+        rows = rows.join(keys, list(table.key))
     if table.replaces and len(parts) > 1:
         newest = F.max(_RUN).over(Window.partitionBy(*table.key))
         rows = rows.withColumn("_newest", newest).filter(F.col(_RUN) == F.col("_newest"))
@@ -94,7 +99,7 @@ def read_table(spark: SparkSession, target: str, table: Table, touching: DataFra
         return _newest([_rows(spark, run, table) for run in runs], table)
     keys = touching.select(*table.key).distinct()
     buckets = [row[0] for row in keys.select(bucket_of(table.key)).distinct().collect()]
-    return _newest([_rows(spark, run, table, buckets).join(keys, list(table.key), "left_semi") for run in runs], table)
+    return _newest([_rows(spark, run, table, buckets) for run in runs], table, keys)
 
 
 def publish(spark: SparkSession, target: str, batch: int, changes: list[tuple[Table, DataFrame]]) -> str:
