@@ -18,10 +18,11 @@ from __future__ import annotations
 
 import json
 import os
+import string
 import struct
 import uuid
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +38,8 @@ FOOTER, FOOTER_SIZE = "<QQQ8s", 32
 NULL_ID = -(2**63)
 BLOCK_IDS = 65_536
 MANIFEST = "manifest"
-#: Words, and pieces of words, whose ids a task remembers; beyond it the memory starts afresh.
-KNOWN_WORDS, KNOWN_PIECES = 300_000, 100_000
-#: Longer ones, such as the lines of a script without spaces, are forgotten at once.
+#: Words, and pieces of words, whose ids a task remembers at most.
+KNOWN_WORDS, KNOWN_PIECES = 400_000, 100_000
 LONGEST_KNOWN = 64
 
 
@@ -64,6 +64,40 @@ def unpack(data: bytes, bits: int, count: int) -> np.ndarray:
     return out.reshape(-1).view("<u4")
 
 
+class Known(dict):
+    """Results of ``make`` by text, made when first asked for.
+
+    It holds ``size`` at most. When half of them are new, the others, not asked
+    for since, are forgotten. Long texts, such as the lines of a script without
+    spaces, are not kept.
+    """
+
+    def __init__(self, make: Callable[[str], bytes], size: int):
+        self.make, self.size, self.older = make, size, {}
+
+    def __missing__(self, text: str) -> bytes:
+        made = self.older.pop(text, None)
+        if made is None:
+            made = self.make(text)
+        if len(text) <= LONGEST_KNOWN:
+            if len(self) >= self.size // 2:
+                self.older = self.copy()
+                self.clear()
+            self[text] = made
+        return made
+
+
+class Spelling(dict):
+    """How a byte-level vocabulary writes each character, for ``str.translate``."""
+
+    def __init__(self, cut: Callable[[str], list]):
+        self.cut = cut
+
+    def __missing__(self, code: int) -> str:
+        self[code] = self.cut(chr(code))[0][0]
+        return self[code]
+
+
 class Encoder:
     """Ids of whole texts, as the tokenizer itself gives them, as uint32 bytes.
 
@@ -83,71 +117,59 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
         kind = json.loads(definition)
-        self.added = [t["content"] for t in kind.get("added_tokens") or ()]
+        added = [t["content"] for t in kind.get("added_tokens") or ()]
+        self.uncut = [*added, "  ", " \n", "\n "]  # most texts to encode whole are told by these, before any word is
         cut = kind["pre_tokenizer"] or {}
         self.by_word = not kind["normalizer"] and cut.get("type") == "ByteLevel" and cut.get("use_regex") and not cut["add_prefix_space"]
         if self.by_word:
             self.cut = self.tokenizer.pre_tokenizer.pre_tokenize_str
-            self.space = self.cut(" ")[0][0]  # how the vocabulary writes a space
-        self.known: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+            self.spelling = Spelling(self.cut)
+            self.space = self.spelling[ord(" ")]
+            self.known = Known(self._word, KNOWN_WORDS)
+            self.pieces = Known(self._ids, KNOWN_PIECES)
 
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _cut(self, text: str) -> bytes:
-        return b"".join([self._piece(piece) for piece, _ in self.cut(text)])
-
-    def _word(self, word: str) -> bytes:
-        """Ids of a space and ``word``; it is plain where to cut letters from punctuation at their end."""
-        letters = word.rstrip(".,;:!?")
-        if not letters.isalpha():
-            return self._cut(" " + word)
-        ids = self.known.get(letters)
-        if ids is None:
-            ids = self.known[letters] = self._ids(self.space + letters) if letters.isascii() else self._cut(" " + letters)
-        return ids if letters == word else ids + self._piece(word[len(letters) :])
+        return b"".join([self.pieces[piece] for piece, _ in self.cut(text)])
 
     def _ids(self, piece: str) -> bytes:
         """Ids of a piece as the vocabulary writes it."""
         return array("I", [t.id for t in self.model.tokenize(piece)]).tobytes()
 
-    def _piece(self, piece: str) -> bytes:
-        ids = self.pieces.get(piece)
-        if ids is None:
-            ids = self._ids(piece)
-            if len(piece) <= LONGEST_KNOWN:
-                if len(self.pieces) >= KNOWN_PIECES:
-                    self.pieces.clear()
-                self.pieces[piece] = ids
-        return ids
+    def _word(self, word: str) -> bytes:
+        """Ids of a space and ``word``, which has no space; KeyError if white space meets that space or the next.
+
+        It is plain where to cut letters from punctuation at their end, and from the line before.
+        """
+        if word.isalpha():
+            return self._ids(self.space + (word if word.isascii() else word.translate(self.spelling)))
+        if not word or word[0].isspace() or word[-1].isspace():
+            raise KeyError(word)
+        ids = []
+        for line in word.split("\n"):
+            letters = line.rstrip(string.punctuation)
+            if not letters.isalpha():
+                return self._cut(" " + word)
+            if ids:
+                ids += self.pieces[self.spelling[ord("\n")]], self.pieces[letters.translate(self.spelling)]
+            else:
+                ids.append(self.known[letters])
+            if letters != line:
+                ids.append(self.pieces[line[len(letters) :]])
+        return b"".join(ids)
 
     def encode(self, text: str) -> bytes:
-        if not self.by_word or any(token in text for token in self.added):
+        if not self.by_word or text[-1:].isspace() or any(part in text for part in self.uncut):
             return self._whole(text)
         first, *words = text.split(" ")
         if words and first[-1:].isspace():
             return self._whole(text)
-        known = self.known
         try:
-            rest = b"".join(map(known.__getitem__, words))
+            return self._cut(first) + b"".join(map(self.known.__getitem__, words))
         except KeyError:
-            new = set(words).difference(known)
-            if "" in new or any(w[0].isspace() or w[-1].isspace() for w in new if not w.isalpha()):
-                return self._whole(text)
-            if len(known) + len(new) > KNOWN_WORDS:
-                known.clear()
-                new = set(words)
-            for word in new:
-                known[word] = self._word(word)
-            rest = b"".join(map(known.__getitem__, words))
-            if len(known) > KNOWN_WORDS:
-                known.clear()
-            for word in new:
-                if len(word) > LONGEST_KNOWN:
-                    known.pop(word, None)
-                    known.pop(word.rstrip(".,;:!?"), None)
-        return self._cut(first) + rest
+            return self._whole(text)
 
 
 class _Writer:
