@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 
 from pyspark.sql import functions as F
 
@@ -142,6 +143,17 @@ def test_upserted_stream_tables_equal_batch_results(spark, scratch):
     assert got == want
 
 
+def test_stateful_streams_write_one_file_to_a_folder(spark, scratch):
+    landed = dt.datetime(2012, 8, 2)
+    # Made-up deliveries of so many viewers that every task has rows of most folders.
+    _land(spark, scratch, [[("f", i, LINE.format(h=1, t="10:00:00", i=i, v=1 + i), landed) for i in range(b, 900, 2)] for b in range(2)])
+    target = f"{scratch}/seen"
+    jobs.viewer_last_seen_stream(spark, f"{scratch}/in/*", target, f"{scratch}/ckpt", files_per_batch=1).awaitTermination()
+    folders = [glob.glob(f"{folder}/*.parquet") for folder in glob.glob(f"{target}/run-*/viewers/_bucket=*")]
+    assert len(folders) == 64 and {len(files) for files in folders} == {1}
+    assert jobs.latest_table(spark, target, "viewers", jobs.LAST_SEEN_SCHEMA).count() == 900
+
+
 def test_hourly_stream_counts_late_lines_too(spark, scratch):
     batches = _made_up_batches()
     _land(spark, scratch, batches)

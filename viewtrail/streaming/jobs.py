stream_viewer_last_seen: gather the rows of a folder before a batch is published

Symptom: each batch of a stream that keeps state wrote thousands of small files, and later batches and readers opened them all.
Evidence: Spark turns adaptive execution off in such a stream and then ignores the rebalance hint, so every task wrote a file to each of 32 folders: 1920 files for 5 batches on ten times sf0.1, where 12 tasks write.
Fix: a batch is published with the caller's adaptive setting; the state itself is planned before and stays as it was.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1890 -> 1196 s, shuffle 2.58 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 5.31 -> 5.14 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4679 -> 2979 s, shuffle 15.97 -> 18.20 GB, spill 0.00 -> 0.00 GB, read 31.03 -> 30.84 GB, longest task 41 -> 34 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1932 -> 1135 s, shuffle 2.58 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 5.31 -> 5.14 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -40,6 +40,7 @@ LINE_SCHEMA = T.StructType(
     ]
 )
 POSITION = ["source_file", "byte_offset"]
+ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 def line_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -73,15 +74,23 @@ def _exactly_once(spark: SparkSession, target: str, name: str, schema: T.StructT
     """foreachBatch function that publishes the rows ``changed(prepare(batch))`` once per batch id.
 
     ``changed`` may go through the prepared rows several times; they are made once.
+
+    Spark turns adaptive execution off in the session of a stream that keeps state, and then ignores
+    the hint that gathers the rows of a folder before they are written. Every task would write a small
+    file to every folder, so a run is published with the caller's setting.
     """
 
     def apply(batch_df: DataFrame, batch_id: int) -> None:
         if batch_id > changes.last_batch(spark, target):
+            conf = batch_df.sparkSession.conf
+            adaptive = conf.get(ADAPTIVE)
+            conf.set(ADAPTIVE, spark.conf.get(ADAPTIVE))
             rows = prepare(batch_df).persist()
             try:
                 changes.publish(spark, target, batch_id, [(changes.Table(name, schema, KEYS[name]), changed(rows))])
             finally:
                 rows.unpersist()
+                conf.set(ADAPTIVE, adaptive)
 
     return apply
 
