@@ -190,6 +190,21 @@ def test_incremental_batches_count_each_position_once(spark, scratch):
     assert incremental.processed_positions(spark, state).distinct().count() == 8
 
 
+def test_incremental_batches_are_read_once(spark, scratch):
+    # Made-up deliveries: repeats, a line without text, one that does not parse, and no line at all.
+    line = 'w001 2012-08-01 10:00:0{} - "GET /p{}?opensocial_viewer_id=1" 200 5 "-" "UA"'
+    first = [("f", i, line.format(i, i)) for i in range(4)]
+    second = [*first[2:], ("f", 4, line.format(4, 4)), ("f", 4, line.format(4, 4)), ("g", 0, None), ("g", 1, "broken line")]
+    for rows, positions in ((first, 4), (second, 7), ([], 7)):
+        read = spark.sparkContext.accumulator(0)
+        delivered = spark.sparkContext.parallelize(rows, 2).map(lambda row, read=read: (read.add(1), row)[1])
+        batch = spark.createDataFrame(delivered, "source_file string, byte_offset long, value string")
+        incremental.process_batch(spark, batch, f"{scratch}/state", 2)
+        assert read.value == len(rows)
+        assert incremental.processed_positions(spark, f"{scratch}/state").count() == positions
+    assert [r.page for r in incremental.current_documents(spark, f"{scratch}/state").orderBy("rank").collect()] == ["/p4", "/p3"]
+
+
 def test_incremental_batches_keep_no_raw_lines(spark, scratch, monkeypatch):
     # Made-up lines whose user agent is most of their text, and one that does not parse.
     line = 'w001 2012-08-01 10:00:0{} - "GET /p{}?opensocial_viewer_id=1" 200 5 "-" "' + "UA" * 20_000 + '"'

@@ -16,6 +16,7 @@ top N of top-N(A) and B), so each batch only merges with what is kept of its own
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,12 +60,17 @@ def process_batch(spark: SparkSession, batch: DataFrame, state_dir: str, n: int
 
     Lines whose position was consumed before, or repeats within the batch,
     are skipped. Lines are parsed first, so only the columns of a document are
-    shuffled and kept, and not the line. Returns the folder of the published run.
+    shuffled and kept, and not the line. The batch is read once: these columns stay on the
+    executors' disks until it is known which lines are new. Returns the folder of the published run.
     """
     lines = parse_records(batch, "value", keep=POSITION)
     access = F.when(F.col("status") == "ok", F.struct("ts_seconds", *hist.DOCUMENT_FIELDS))
-    once = lines.groupBy(*POSITION).agg(F.min(access).alias("_access"))
-    fresh = once.join(changes.read_table(spark, state_dir, PROCESSED, touching=batch), POSITION, "left_anti").checkpoint()
+    once = lines.groupBy(*POSITION).agg(F.min(access).alias("_access")).persist(StorageLevel.DISK_ONLY)
+    try:
+        processed = changes.read_table(spark, state_dir, PROCESSED, touching=once, whole_folders=True)
+        fresh = once.join(processed, POSITION, "left_anti").checkpoint()
+    finally:
+        once.unpersist()
     new_docs = fresh.filter(F.col("_access").isNotNull()).select("_access.*").select(*hist.DOCUMENT_FIELDS)
     kept = changes.read_table(spark, state_dir, DOCUMENTS, touching=new_docs).select("viewer", "date", "page", "query")
     pool = kept.unionByName(new_docs).select(

@@ -86,11 +86,12 @@ def _rows(spark: SparkSession, run: Run, table: Table, buckets: Sequence[int] |
     return rows.drop(_BUCKET).withColumn(_RUN, F.lit(run.last))
 
 
-def read_table(spark: SparkSession, target: str, table: Table, touching: DataFrame | None = None) -> DataFrame:
+def read_table(spark: SparkSession, target: str, table: Table, touching: DataFrame | None = None, whole_folders: bool = False) -> DataFrame:
     """The current rows of ``table``; with ``touching``, only those whose key occurs there.
 
     Then only the folders that can hold these keys are read: their numbers, at most
-    ``BUCKETS``, are all that passes through the driver.
+    ``BUCKETS``, are all that passes through the driver. With ``whole_folders``, the other rows
+    of these folders come along, for a caller whose own join leaves them out.
     """
     runs = live_runs(spark, target)
     if not runs:
@@ -99,7 +100,7 @@ def read_table(spark: SparkSession, target: str, table: Table, touching: DataFra
         return _newest([_rows(spark, run, table) for run in runs], table)
     keys = touching.select(*table.key).distinct()
     buckets = [row[0] for row in keys.select(bucket_of(table.key)).distinct().collect()]
-    return _newest([_rows(spark, run, table, buckets) for run in runs], table, keys)
+    return _newest([_rows(spark, run, table, buckets) for run in runs], table, None if whole_folders else keys)
 
 
 def publish(spark: SparkSession, target: str, batch: int, changes: list[tuple[Table, DataFrame]]) -> str:
