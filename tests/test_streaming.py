@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import glob
 
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql import functions as F
 
 from viewtrail.operators import history as hist
@@ -154,6 +155,16 @@ def test_stateful_streams_write_one_file_to_a_folder(spark, scratch):
     assert jobs.latest_table(spark, target, "viewers", jobs.LAST_SEEN_SCHEMA).count() == 900
 
 
+def test_hourly_stream_stores_no_rows_it_writes_once(spark, scratch, monkeypatch):
+    _land(spark, scratch, _made_up_batches())
+    stored, persist = [], DataFrame.persist
+    monkeypatch.setattr(DataFrame, "persist", lambda df, *a, **k: stored.append(df.columns) or persist(df, *a, **k))
+    target = f"{scratch}/hourly"
+    jobs.hourly_accesses_stream(spark, f"{scratch}/in/*", target, f"{scratch}/ckpt", files_per_batch=1).awaitTermination()
+    assert jobs.latest_table(spark, target, "hourly", jobs.HOURLY_SCHEMA).agg(F.sum("lines")).first()[0] == 16
+    assert stored == []
+
+
 def test_hourly_stream_counts_late_lines_too(spark, scratch):
     batches = _made_up_batches()
     _land(spark, scratch, batches)
